@@ -29,7 +29,6 @@ from pyspark.ml.feature import (
     StringIndexerModel,
     VectorAssembler,
 )
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -146,6 +145,19 @@ def label_counts(rows: DataFrame, columns: list[str]) -> DataFrame:
     return counts.withColumn("idx", (F.row_number().over(rank) - 1).cast("double"))
 
 
+def scaled_value(x, block: Block):
+    """``(x - min) / (max - min)`` by the block's training range; 0.5 for a constant column.
+
+    This is the scaler's formula, evaluated directly so reported values are
+    exactly the formula's (the scaler multiplies by a precomputed reciprocal,
+    which can differ in the last bit).
+    """
+    lo, hi = block.min_value, block.max_value
+    if hi == lo:
+        return F.lit(0.5)
+    return (x.cast("double") - F.lit(lo)) / F.lit(hi - lo)
+
+
 def vector_entries(encoded: DataFrame, layout: list[Block], spec: FeatureSpec = DEFAULT_SPEC,
                    keys: list[str] | None = None) -> DataFrame:
     """Non-zero entries of each row's feature vector: ``keys``, position, value.
@@ -155,15 +167,14 @@ def vector_entries(encoded: DataFrame, layout: list[Block], spec: FeatureSpec =
     """
     keys = list(keys or ["id"])
     by_name = {b.name: b for b in layout}
-    scaled = vector_to_array(F.col(SCALED_VECTOR))
     entries = [
         F.struct((F.lit(by_name[c].offset) + F.col(c + INDEX_SUFFIX).cast("int")).alias("position"),
                  F.lit(1.0).alias("value"))
         for c in spec.text_features()
     ]
     entries += [
-        F.struct(F.lit(by_name[c].offset).alias("position"), scaled.getItem(i).alias("value"))
-        for i, c in enumerate(spec.numeric_features())
+        F.struct(F.lit(by_name[c].offset).alias("position"), scaled_value(F.col(c), by_name[c]).alias("value"))
+        for c in spec.numeric_features()
     ]
     return (
         encoded.select(*keys, F.inline(F.array(*entries)))

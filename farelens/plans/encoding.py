@@ -19,6 +19,7 @@ from farelens.operators.features import (
     fit_rows,
     label_counts,
     layout_frame,
+    scaled_value,
     vector_entries,
 )
 from farelens.operators.model import RecordSchemaStage
@@ -99,6 +100,35 @@ FROM k, r
 """
 
 
+# Text columns of the quote table with their 0-based positions.
+TEXT_COLUMN_POSITIONS_SQL = """
+SELECT CAST(ordinal_position - 1 AS INTEGER) AS position, column_name
+FROM information_schema.columns
+WHERE table_name = 'fare_quotes' AND data_type = 'VARCHAR'
+"""
+
+# Per fit row and text column: vector width (labels + 1) and the set slot (rank, or k when null or unseen).
+ONE_HOT_SLOTS_SQL = f"""
+WITH fit AS ({_FIT_ROWS}),
+ranks AS ({LABEL_RANKS_SQL}),
+k AS (SELECT column_name, count(*) AS k FROM ranks GROUP BY column_name),
+cells AS (
+  SELECT id, 'airline' AS column_name, airline AS value FROM fit UNION ALL
+  SELECT id, 'flight', flight FROM fit UNION ALL
+  SELECT id, 'source_city', source_city FROM fit UNION ALL
+  SELECT id, 'departure_time', departure_time FROM fit UNION ALL
+  SELECT id, 'stops', stops FROM fit UNION ALL
+  SELECT id, 'arrival_time', arrival_time FROM fit UNION ALL
+  SELECT id, 'destination_city', destination_city FROM fit UNION ALL
+  SELECT id, 'class', class FROM fit
+)
+SELECT c.id, c.column_name, CAST(k.k + 1 AS INTEGER) AS width,
+       CAST(coalesce(r.idx, k.k) AS INTEGER) AS slot
+FROM cells c JOIN k ON c.column_name = k.column_name
+LEFT JOIN ranks r ON r.column_name = c.column_name AND r.label = c.value
+"""
+
+
 def categorical_discovery(spark: SparkSession, base_dir: str) -> DataFrame:
     """Text columns of the quote table with their positions; reads the schema only."""
     found = discover_categorical(quotes(spark, base_dir).schema)
@@ -158,9 +188,9 @@ def count_unusable_numbers(spark: SparkSession, base_dir: str) -> int:
 def min_max_scale(spark: SparkSession, base_dir: str) -> DataFrame:
     """Scaled duration and days_left of each fit row, by the fit rows' range."""
     model, rows = fitted_encoding(spark, base_dir)
-    scaled = vector_to_array(F.col(SCALED_VECTOR))
-    return model.transform(rows).select("id", scaled.getItem(0).alias("duration_scaled"),
-                                        scaled.getItem(1).alias("days_left_scaled"))
+    blocks = {b.name: b for b in encoding_layout(model, DEFAULT_SPEC)}
+    return rows.select("id", *[scaled_value(F.col(c), blocks[c]).alias(f"{c}_scaled")
+                               for c in DEFAULT_SPEC.numeric_features()])
 
 
 def feature_assemble(spark: SparkSession, base_dir: str) -> DataFrame:

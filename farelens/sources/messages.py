@@ -79,20 +79,23 @@ def kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str, starti
 
 
 def folder_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1,
-                  schema=MESSAGE_SCHEMA) -> DataFrame:
-    """Stream message rows from Parquet files landing in ``folder``.
+                  schema=MESSAGE_SCHEMA, recursive: bool = True) -> DataFrame:
+    """Stream message rows from Parquet files landing in ``folder`` (and its subfolders).
 
-    Files already processed are remembered in the query's checkpoint, so a
-    restarted query reads each file once.
+    Files are taken oldest first; those already processed are remembered in
+    the query's checkpoint, so a restarted query reads each file once.
     """
     return (spark.readStream.schema(schema)
             .option("maxFilesPerTrigger", int(max_files_per_trigger))
+            .option("recursiveFileLookup", str(bool(recursive)).lower())
             .parquet(folder))
 
 
-def json_lines_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
+def json_lines_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1,
+                      recursive: bool = True) -> DataFrame:
     """Stream the lines of text files landing in ``folder``: ``file`` and ``value``."""
     lines = (spark.readStream.format("text")
              .option("maxFilesPerTrigger", int(max_files_per_trigger))
+             .option("recursiveFileLookup", str(bool(recursive)).lower())
              .load(folder))
     return lines.select(F.col("_metadata.file_name").alias("file"), F.col("value"))
