@@ -65,13 +65,19 @@ def encoding_stages(spec: FeatureSpec = DEFAULT_SPEC) -> list:
     numeric = spec.numeric_features()
     indexed = [c + INDEX_SUFFIX for c in text]
     encoded = [c + ENCODED_SUFFIX for c in text]
-    return [
-        StringIndexer(inputCols=text, outputCols=indexed, handleInvalid="keep", stringOrderType="frequencyDesc"),
-        OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep", dropLast=True),
-        VectorAssembler(inputCols=numeric, outputCol=NUMERIC_VECTOR),
-        MinMaxScaler(inputCol=NUMERIC_VECTOR, outputCol=SCALED_VECTOR, min=0.0, max=1.0),
-        VectorAssembler(inputCols=encoded + [SCALED_VECTOR], outputCol=FEATURES),
-    ]
+    stages = []
+    if text:
+        stages += [
+            StringIndexer(inputCols=text, outputCols=indexed, handleInvalid="keep", stringOrderType="frequencyDesc"),
+            OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep", dropLast=True),
+        ]
+    if numeric:
+        stages += [
+            VectorAssembler(inputCols=numeric, outputCol=NUMERIC_VECTOR),
+            MinMaxScaler(inputCol=NUMERIC_VECTOR, outputCol=SCALED_VECTOR, min=0.0, max=1.0),
+        ]
+    stages.append(VectorAssembler(inputCols=encoded + ([SCALED_VECTOR] if numeric else []), outputCol=FEATURES))
+    return stages
 
 
 def fit_encoding(train: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> PipelineModel:
@@ -103,13 +109,15 @@ def encoding_layout(model: PipelineModel, spec: FeatureSpec = DEFAULT_SPEC) -> l
     """The feature vector's blocks in order: one-hot blocks, then one slot per number."""
     indexer: StringIndexerModel = _stage(model, StringIndexerModel)
     scaler: MinMaxScalerModel = _stage(model, MinMaxScalerModel)
-    labels = dict(zip(indexer.getInputCols(), indexer.labelsArray))
+    labels = dict(zip(indexer.getInputCols(), indexer.labelsArray)) if indexer is not None else {}
     blocks: list[Block] = []
     offset = 0
     for c in spec.text_features():
         width = len(labels[c]) + 1
         blocks.append(Block(c, offset, width, None, None))
         offset += width
+    if scaler is None:
+        return blocks
     lo = scaler.originalMin.toArray()
     hi = scaler.originalMax.toArray()
     for i, c in enumerate(spec.numeric_features()):

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from farelens.operators.features import (
     INDEX_SUFFIX,
     NUMERIC_VECTOR,
-    SCALED_VECTOR,
     discover_categorical,
     encoding_layout,
     fit_encoding,
