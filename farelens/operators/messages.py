@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from farelens.functions.payload import bytes_to_text, is_json_object, json_to_record, record_to_json, text_to_bytes
 from farelens.functions.payload import usable_number
+from farelens.functions.rows import keep_where
 from farelens.schema import CORRUPT_COLUMN, MESSAGE_RECORD_SCHEMA, NUMERIC_COLUMNS, RECORD_COLUMNS
 
 # Reject reasons, in the order they are tested.
@@ -87,3 +88,8 @@ def flatten_record(df: DataFrame, struct_col: str = "record", keep: list[str] |
     struct_type = df.schema[struct_col].dataType
     fields = [f.name for f in struct_type.fields if f.name != CORRUPT_COLUMN]
     return df.select(*keep, *[F.col(struct_col).getField(f).alias(f) for f in fields])
+
+
+def keep_accepted(decoded: DataFrame) -> DataFrame:
+    """Decoded messages that can be scored (``reason`` is null); the JSON is parsed once per message."""
+    return keep_where(decoded, F.col("reason").isNull())

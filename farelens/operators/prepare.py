@@ -11,6 +11,7 @@ import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from farelens.functions.payload import usable_number
 from farelens.schema import LABEL, NUMERIC_COLUMNS
@@ -31,7 +32,14 @@ def cast_label(df: DataFrame, label: str = LABEL) -> DataFrame:
 
 
 def cap_label(df: DataFrame, cap: float = DEFAULT_CAP, label: str = LABEL) -> DataFrame:
-    """Keep rows whose label is at most ``cap`` (inclusive); null and NaN labels are dropped."""
+    """Keep rows whose label is at most ``cap`` (inclusive); null and NaN labels are dropped.
+
+    For a whole-number label the bound is compared in the column's own type
+    (``y <= floor(cap)``), so the predicate reaches the Parquet reader.
+    """
+    dtype = df.schema[label].dataType
+    if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
+        return df.where(F.col(label).isNotNull() & (F.col(label) <= F.lit(int(math.floor(cap)))))
     y = F.col(label).cast("double")
     return df.where(usable_number(y) & (y <= F.lit(float(cap))))
 

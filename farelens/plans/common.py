@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelens.operators.messages import decode_messages
+from farelens.operators.messages import decode_messages, keep_accepted
 from farelens.schema import MESSAGE_SCHEMA, QUOTE_SCHEMA
 from farelens.sources.tables import read_table
 
@@ -29,4 +29,4 @@ def decoded_messages(spark: SparkSession, base_dir: str, keep: list[str] | None
 
 def accepted_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Decoded messages that can be scored: one JSON object, right types, usable numbers."""
-    return decoded_messages(spark, base_dir).where("reason IS NULL")
+    return keep_accepted(decoded_messages(spark, base_dir))
