@@ -128,6 +128,47 @@ LEFT JOIN ranks r ON r.column_name = c.column_name AND r.label = c.value
 """
 
 
+# Non-zero feature vector entries of each fit row: one-hot blocks in column order (offset plus
+# rank, or plus k when null), then scaled duration at W-2 and scaled days_left at W-1.
+FEATURE_ENTRIES_SQL = f"""
+WITH fit AS ({_FIT_ROWS}),
+ranks AS ({LABEL_RANKS_SQL}),
+ord AS (SELECT * FROM (VALUES ('airline', 0), ('flight', 1), ('source_city', 2), ('departure_time', 3),
+                              ('stops', 4), ('arrival_time', 5), ('destination_city', 6), ('class', 7)) AS t(column_name, o)),
+k AS (SELECT ord.column_name, ord.o, count(ranks.label) AS k
+      FROM ord LEFT JOIN ranks ON ranks.column_name = ord.column_name GROUP BY ord.column_name, ord.o),
+offs AS (SELECT column_name, k,
+                coalesce(sum(k + 1) OVER (ORDER BY o ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS off
+         FROM k),
+w AS (SELECT sum(k + 1) + 2 AS w FROM k),
+r AS (SELECT min(duration) AS dmin, max(duration) AS dmax, min(days_left) AS lmin, max(days_left) AS lmax FROM fit),
+cells AS (
+  SELECT id, 'airline' AS column_name, airline AS value FROM fit UNION ALL
+  SELECT id, 'flight', flight FROM fit UNION ALL
+  SELECT id, 'source_city', source_city FROM fit UNION ALL
+  SELECT id, 'departure_time', departure_time FROM fit UNION ALL
+  SELECT id, 'stops', stops FROM fit UNION ALL
+  SELECT id, 'arrival_time', arrival_time FROM fit UNION ALL
+  SELECT id, 'destination_city', destination_city FROM fit UNION ALL
+  SELECT id, 'class', class FROM fit
+),
+entries AS (
+  SELECT c.id, CAST(o.off + coalesce(rk.idx, o.k) AS INTEGER) AS position, 1.0 AS value
+  FROM cells c JOIN offs o ON o.column_name = c.column_name
+  LEFT JOIN ranks rk ON rk.column_name = c.column_name AND rk.label = c.value
+  UNION ALL
+  SELECT id, CAST(w.w - 2 AS INTEGER),
+         CASE WHEN r.dmax = r.dmin THEN 0.5 ELSE (duration - r.dmin) / (r.dmax - r.dmin) END
+  FROM fit, w, r
+  UNION ALL
+  SELECT id, CAST(w.w - 1 AS INTEGER),
+         CASE WHEN r.lmax = r.lmin THEN 0.5 ELSE (days_left - r.lmin) / CAST(r.lmax - r.lmin AS DOUBLE) END
+  FROM fit, w, r
+)
+SELECT id, position, value FROM entries WHERE value <> 0
+"""
+
+
 def categorical_discovery(spark: SparkSession, base_dir: str) -> DataFrame:
     """Text columns of the quote table with their positions; reads the schema only."""
     found = discover_categorical(quotes(spark, base_dir).schema)

@@ -79,6 +79,7 @@ def test_encoding_queries_match_sql(spark, duck_small):
         encoding.numeric_assemble: encoding.NUMERIC_PAIRS_SQL,
         encoding.encoding_fit: encoding.ENCODING_LAYOUT_SQL,
         encoding.categorical_discovery: encoding.TEXT_COLUMN_POSITIONS_SQL,
+        encoding.feature_assemble: encoding.FEATURE_ENTRIES_SQL,
     }
     for fn, sql in cases.items():
         ours = fn(spark, SMALL).collect()
