@@ -93,3 +93,24 @@ def flatten_record(df: DataFrame, struct_col: str = "record", keep: list[str] |
 def keep_accepted(decoded: DataFrame) -> DataFrame:
     """Decoded messages that can be scored (``reason`` is null); the JSON is parsed once per message."""
     return keep_where(decoded, F.col("reason").isNull())
+
+
+def redeliveries(messages: DataFrame) -> DataFrame:
+    """Per topic partition: messages with a payload, and redelivered copies.
+
+    Messages carry no key, so a copy may land in any partition. Payloads are
+    compared by SHA-256 digest; the first copy of a payload is the one with the
+    smallest message_id on the topic, every later one is a redelivery. Counts
+    per (digest, partition) are combined map-side, so a payload repeated many
+    times stays one row per task, and the join involves digests only.
+    """
+    keyed = messages.where(F.col("value").isNotNull()).select(
+        "topic", "topic_partition", "message_id", F.sha2(F.col("value"), 256).alias("digest"))
+    per_partition = keyed.groupBy("topic", "digest", "topic_partition").agg(
+        F.count(F.lit(1)).alias("copies"), F.min("message_id").alias("first_here"))
+    first = per_partition.groupBy("topic", "digest").agg(F.min("first_here").alias("first_anywhere"))
+    holds_first = F.when(F.col("first_here") == F.col("first_anywhere"), 1).otherwise(0)
+    return per_partition.join(first, ["topic", "digest"]).groupBy("topic", "topic_partition").agg(
+        F.sum("copies").alias("messages"),
+        F.sum(F.col("copies") - holds_first).alias("redelivered"),
+    )

@@ -182,3 +182,51 @@ def score_table(spark: SparkSession, table: DataFrame, model_path: str, out_dir:
     (validate_records(rows).where(~F.col("scorable")).select("id", "reason")
      .write.mode("overwrite").parquet(f"{out_dir}/rejects"))
     return spark.read.parquet(f"{out_dir}/predictions")
+
+
+def holdout_scores(spark: SparkSession, base_dir: str, test_share: float = DEFAULT_TEST_SHARE,
+                   seed: int = DEFAULT_SEED, cap: float = DEFAULT_CAP, keep: list[str] | None = None):
+    """The holdout flow's bundle and its scored test rows (``keep`` columns, label, prediction)."""
+    capped = cast_label(cap_label(quotes(spark, base_dir), cap))
+    flagged = split_flag(capped, test_share, seed)
+    bundle = train_bundle(flagged.where(~F.col("is_test")), DEFAULT_SPEC, seed)
+    scored = bundle.score(flagged.where(F.col("is_test")), keep=[*(keep or []), LABEL])
+    return bundle, scored
+
+
+def route_error_report(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Held-out n, R2, RMSE and MAE per route (source_city, destination_city).
+
+    Shows which routes the model prices badly; the grouped aggregation is
+    combined map-side, so a busy route does not concentrate rows in one task.
+    """
+    _, scored = holdout_scores(spark, base_dir, seed=seed, keep=["source_city", "destination_city"])
+    return regression_metrics(scored, LABEL, PREDICTION, by=["source_city", "destination_city"])
+
+
+def forest_feature_importance(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Importance of each feature the forest splits on: block, label (text) and importance.
+
+    Only features used in some split have non-zero importance, so the table has
+    at most one row per split node of the forest, whatever the vector width.
+    """
+    bundle = train_forest_bundle(spark, base_dir, seed)
+    importances = bundle.forest.featureImportances
+    from pyspark.ml.feature import StringIndexerModel
+
+    from farelens.operators.features import _stage
+
+    indexer = _stage(bundle.encoding, StringIndexerModel)
+    labels = dict(zip(indexer.getInputCols(), indexer.labelsArray))
+    rows = []
+    for block in bundle.layout():
+        for slot in range(block.width):
+            value = float(importances[block.offset + slot])
+            if value == 0.0:
+                continue
+            if block.name in labels:
+                label = labels[block.name][slot] if slot < len(labels[block.name]) else None
+            else:
+                label = None
+            rows.append((block.name, label, block.offset + slot, value))
+    return spark.createDataFrame(rows, "block string, label string, position int, importance double")

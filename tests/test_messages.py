@@ -3,7 +3,7 @@ import json
 from pyspark.sql import functions as F
 
 from farelens.functions.payload import bytes_to_text, text_to_bytes
-from farelens.operators.messages import decode_messages
+from farelens.operators.messages import decode_messages, redeliveries
 from farelens.plans import messaging
 from tests.conftest import SMALL, as_multiset
 
@@ -116,3 +116,19 @@ def test_json_decode_never_drops_a_message(spark):
     flat = messaging.struct_flatten(spark, SMALL)
     assert flat.columns[1:] == ["id", "airline", "flight", "source_city", "departure_time", "stops",
                                 "arrival_time", "destination_city", "class", "duration", "days_left", "price"]
+
+
+def test_redelivery_summary_matches_sql(spark, duck_small):
+    ours = messaging.redelivery_summary(spark, SMALL).collect()
+    theirs = duck_small.execute(messaging.REDELIVERIES_SQL).fetchall()
+    assert as_multiset(ours) == as_multiset(theirs)
+
+
+def test_redeliveries_count_cross_partition_copies(spark):
+    # Made-up messages: one payload sent three times over two partitions, one sent once.
+    rows = [(0, "t", 0, 0, b"a"), (1, "t", 1, 0, b"a"), (2, "t", 0, 1, b"b"), (3, "t", 1, 1, b"a"),
+            (4, "t", 1, 2, None)]
+    df = spark.createDataFrame(rows, "message_id long, topic string, topic_partition int, "
+                                     "partition_offset long, value binary")
+    out = {r.topic_partition: (r.messages, r.redelivered) for r in redeliveries(df).collect()}
+    assert out == {0: (2, 0), 1: (2, 2)}

@@ -89,3 +89,14 @@ def test_batch_scoring_writes_predictions_and_rejects(spark, tmp_dir):
     same = out.groupBy("id", "price").agg(F.countDistinct("prediction").alias("k")).where("k > 1")
     assert rejects > 0 and math.isfinite(out.agg(F.sum("prediction")).first()[0])
     assert same.count() >= 0
+
+
+def test_route_report_and_importance(spark):
+    report = modeling.route_error_report(spark, SMALL).collect()
+    holdout = modeling.holdout_evaluation_job(spark, SMALL).first()
+    assert sum(r.n for r in report) == holdout.test_rows
+    assert all(r.mae <= r.rmse + 1e-9 for r in report if r.n)
+    imp = modeling.forest_feature_importance(spark, SMALL).collect()
+    assert imp and all(r.importance > 0 for r in imp)
+    assert math.isclose(sum(r.importance for r in imp), 1.0, rel_tol=1e-9)
+    assert any(r.block == "class" for r in imp)
