@@ -88,3 +88,11 @@ def test_prepare_jobs_write_both_parts(spark, tmp_dir):
     full = preparation.prepare_job(spark, SMALL)
     assert full.count() == spark.read.parquet(f"{SMALL}/fare_quotes.parquet").count()
     assert dict(full.dtypes)["price"] == "double"
+
+
+def test_scratch_folders_are_fresh(spark):
+    from farelens.session import checkpoint_root, scratch_path
+
+    root = checkpoint_root(spark)
+    a, b = scratch_path(spark, "job"), scratch_path(spark, "job")
+    assert a != b and a.startswith(root)
