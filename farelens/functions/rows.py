@@ -11,7 +11,7 @@ def keep_where(df: DataFrame, condition: Column, columns: list[str] | None = Non
 
     Catalyst pushes a filter below the projection that computes its inputs,
     so a filter on a parsed column (``from_json``, ``from_csv``) re-runs the
-    parser once per reference. Selecting through a zero-or-one element array
+    parser once for each use of the parsed column. Selecting through a zero-or-one element array
     keeps the filter above the projection: the parser runs once per row.
     """
     cols = [F.col(c) for c in (columns or df.columns)]

@@ -17,7 +17,7 @@ def _capped(spark):
         "AND days_left IS NOT NULL")
 
 
-def test_oracle_forest_predicts_category_means(spark, duck_small):
+def test_stops_only_forest_predicts_category_means(spark, duck_small):
     # Trees that see only `stops`, every row and every feature split on stops alone,
     # so each leaf holds one category and predicts its training mean.
     rows = _capped(spark)
