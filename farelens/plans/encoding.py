@@ -17,6 +17,7 @@ from farelens.operators.features import (
     fit_encoding,
     fit_rows,
     label_counts,
+    label_frequencies,
     layout_frame,
     scaled_value,
     vector_entries,
@@ -293,7 +294,7 @@ def unseen_category_share(spark: SparkSession, base_dir: str) -> DataFrame:
     training labels involves distinct values only and a hot value is one row.
     """
     cols = DEFAULT_SPEC.text_features()
-    labels = label_counts(_fit_quotes(spark, base_dir), cols).select("column_name", "label")
+    labels = label_frequencies(_fit_quotes(spark, base_dir), cols).select("column_name", "label")
     accepted = accepted_messages(spark, base_dir)
     values = accepted.select(
         F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in cols]))
