@@ -125,3 +125,18 @@ def test_saved_encoding_encodes_alike(spark, tmp_dir):
     else:
         raise AssertionError("saving over a model must fail without overwrite")
     encoding.save_encoding(model, f"{tmp_dir}/enc", overwrite=True)
+
+
+def test_distributed_rank_spans_partitions(spark):
+    from pyspark.sql import functions as F
+
+    from farelens.operators.features import rank_within
+
+    # Made-up counts: one large group with many ties on n, and one small group.
+    rows = [("big", f"v{i:05d}", 1 + (i % 7)) for i in range(6000)] + [("small", "x", 3), ("small", "y", 3)]
+    df = spark.createDataFrame(rows, "g string, label string, n long")
+    got = {(r.g, r.label): r.rank for r in
+           rank_within(df, "g", [F.col("n").desc(), F.col("label").asc()]).collect()}
+    for g in ("big", "small"):
+        ordered = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1]))
+        assert [got[(g, r[1])] for r in ordered] == list(range(len(ordered)))
