@@ -97,6 +97,14 @@ def _stage(model: PipelineModel, kind):
     return None
 
 
+def labels_by_column(model: PipelineModel) -> dict[str, list[str]]:
+    """The fitted labels of each text column, in index order."""
+    indexer: StringIndexerModel = _stage(model, StringIndexerModel)
+    if indexer is None:
+        return {}
+    return {c: list(labels) for c, labels in zip(indexer.getInputCols(), indexer.labelsArray)}
+
+
 @dataclass(frozen=True)
 class Block:
     name: str
@@ -108,9 +116,8 @@ class Block:
 
 def encoding_layout(model: PipelineModel, spec: FeatureSpec = DEFAULT_SPEC) -> list[Block]:
     """The feature vector's blocks in order: one-hot blocks, then one slot per number."""
-    indexer: StringIndexerModel = _stage(model, StringIndexerModel)
     scaler: MinMaxScalerModel = _stage(model, MinMaxScalerModel)
-    labels = dict(zip(indexer.getInputCols(), indexer.labelsArray)) if indexer is not None else {}
+    labels = labels_by_column(model)
     blocks: list[Block] = []
     offset = 0
     for c in spec.text_features():

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import logging
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -211,8 +213,6 @@ def numeric_assemble(spark: SparkSession, base_dir: str) -> DataFrame:
     Null or NaN numbers are never filled: such rows are left out, and their
     count is reported so that dropped input is visible.
     """
-    from pyspark.ml.feature import VectorAssembler
-
     df = quotes(spark, base_dir)
     log.info("numeric_assemble: %d rows refused for null or NaN numbers", count_unusable_numbers(spark, base_dir))
     usable = df.where(features_usable(DEFAULT_SPEC.numeric_features()))
@@ -261,8 +261,6 @@ def encoding_apply(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def save_encoding(model: PipelineModel, path: str, overwrite: bool = False) -> PipelineModel:
     """Save an encoding with the record schema and column lists as its first stage."""
-    import json
-
     schema_stage = RecordSchemaStage(
         schemaJson=json.dumps(MESSAGE_RECORD_SCHEMA.jsonValue()),
         categoricalCols=list(DEFAULT_SPEC.text_features()),

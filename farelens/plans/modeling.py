@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import bisect
 import logging
 
+from pyspark.ml.linalg import DenseVector, SparseVector
 from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelens.operators.features import feature_width, fit_rows
+from farelens.operators.features import feature_width, fit_rows, labels_by_column
 from farelens.operators.metrics import regression_metrics
 from farelens.operators.model import PREDICTION, ModelBundle, max_tree_depth, train_bundle
 from farelens.operators.prepare import (
@@ -212,21 +214,18 @@ def forest_feature_importance(spark: SparkSession, base_dir: str, seed: int = DE
     """
     bundle = train_forest_bundle(spark, base_dir, seed)
     importances = bundle.forest.featureImportances
-    from pyspark.ml.feature import StringIndexerModel
-
-    from farelens.operators.features import _stage
-
-    indexer = _stage(bundle.encoding, StringIndexerModel)
-    labels = dict(zip(indexer.getInputCols(), indexer.labelsArray))
+    if isinstance(importances, DenseVector):
+        nonzero = importances.toArray().nonzero()[0]
+        importances = SparseVector(importances.size, nonzero.tolist(), importances.toArray()[nonzero].tolist())
+    layout = bundle.layout()
+    offsets = [b.offset for b in layout]
+    labels = labels_by_column(bundle.encoding)
     rows = []
-    for block in bundle.layout():
-        for slot in range(block.width):
-            value = float(importances[block.offset + slot])
-            if value == 0.0:
-                continue
-            if block.name in labels:
-                label = labels[block.name][slot] if slot < len(labels[block.name]) else None
-            else:
-                label = None
-            rows.append((block.name, label, block.offset + slot, value))
+    for position, value in zip(importances.indices.tolist(), importances.values.tolist()):
+        if value == 0.0:
+            continue
+        block = layout[bisect.bisect_right(offsets, position) - 1]
+        slot = position - block.offset
+        names = labels.get(block.name, [])
+        rows.append((block.name, names[slot] if slot < len(names) else None, position, float(value)))
     return spark.createDataFrame(rows, "block string, label string, position int, importance double")
