@@ -34,6 +34,22 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def most_frequent(counts: DataFrame, limit: int, column: str = "n") -> DataFrame:
+    """Rows with the highest ``column``, at most ``limit``; of equal rows all or none.
+
+    The driver sees how many rows have each count, not the rows. ``counts`` is
+    read twice, so pass a stored table.
+    """
+    sizes = counts.groupBy(column).agg(F.count("*").alias("rows")).orderBy(F.desc(column)).limit(limit)
+    least, rows = None, 0
+    for count, more in sizes.collect():
+        rows += more
+        if rows > limit:
+            break
+        least = count
+    return counts.filter(F.lit(False) if least is None else F.col(column) >= least)
+
+
 def map_batches(df: DataFrame, step: Callable[[pa.RecordBatch], Iterable[dict]], schema: str) -> DataFrame:
     """Apply ``step`` to each Arrow batch; it gives dicts of equally long columns."""
     types = df.sparkSession.createDataFrame([], schema).schema

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.llm.lexicon import Lexicon, compile_lexicon
-from farelens.llm.rows import documents, map_batches, tokenizer_file
+from farelens.llm.rows import documents, map_batches, most_frequent, stored, tokenizer_file
 
 #: How the vocabulary splits lower-cased text into words, as its file states.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
@@ -29,8 +29,10 @@ WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+
 SEPARATORS = re.compile("[\x1c-\x1f]")
 SPACES = regex.compile(r"\p{White_Space}+")
 LEXICON_WORDS = 50_000
-#: Chunks of text kept with their ids in each worker, and distinct words counted before they are sent on.
-CACHED_CHUNKS = 300_000
+#: Chunks of text, and words, kept with their ids in each worker; also distinct chunks counted before they are sent on.
+CACHED_CHUNKS = 500_000
+#: Longer words are merged with a queue, whose cost hardly depends on their length.
+SHORT_WORD = 100
 
 
 def byte_letters() -> list[str]:
@@ -53,11 +55,28 @@ class WordBpe:
         self.letters = byte_letters()
         self.lexicon = Lexicon(lexicon) if lexicon else None
         self.chunks: dict[str, bytes] = {}
+        self.words_seen: dict[str, list[int]] = {}
 
     def merge(self, word: bytes) -> list[int]:
         """The ids of one word: the adjacent pair of lowest rank merges first, the leftmost of equals."""
-        parts: list[str | None] = [self.letters[b] for b in word]
+        parts = [self.letters[b] for b in word]
         parts[-1] += "</w>"
+        if len(parts) > SHORT_WORD:
+            return self._merge_queued(parts)
+        none = len(self.ranks)
+        rank = self.ranks.get
+        ranked = [rank(pair, none) for pair in zip(parts, parts[1:])]
+        while ranked and (lowest := min(ranked)) < none:
+            at = ranked.index(lowest)
+            parts[at] += parts.pop(at + 1)
+            del ranked[at]
+            if at < len(ranked):
+                ranked[at] = rank((parts[at], parts[at + 1]), none)
+            if at:
+                ranked[at - 1] = rank((parts[at - 1], parts[at]), none)
+        return [self.ids[p] for p in parts]
+
+    def _merge_queued(self, parts: list[str | None]) -> list[int]:
         after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
         ranks = self.ranks
         queue = [(ranks[p], i, p) for i, p in enumerate(zip(parts, parts[1:])) if p in ranks]
@@ -83,10 +102,19 @@ class WordBpe:
         text = unicodedata.normalize("NFC", chunk)
         return WORD.findall("".join(map(str.lower, text)) if "Σ" in text else text.lower())
 
+    def _encode_word(self, word: str) -> list[int]:
+        letters = word.encode()
+        ids = self.lexicon and self.lexicon.get(letters) or self.merge(letters)
+        if len(self.words_seen) >= CACHED_CHUNKS:
+            self.words_seen.clear()
+        if len(word) <= 64:
+            self.words_seen[word] = ids
+        return ids
+
     def _encode_chunk(self, chunk: str) -> bytes:
         ids: list[int] = []
-        for word in map(str.encode, self.words(chunk)):
-            ids += self.lexicon and self.lexicon.get(word) or self.merge(word)
+        for word in self.words(chunk):
+            ids += self.words_seen.get(word) or self._encode_word(word)
         found = np.array(ids, "<u4").tobytes()
         if len(self.chunks) >= CACHED_CHUNKS:
             self.chunks.clear()
@@ -117,7 +145,7 @@ def split_chunks(text: str) -> list[str]:
 
 
 def frequent_words(docs: DataFrame, text_column: str = "text", limit: int = LEXICON_WORDS) -> list[str]:
-    """The ``limit`` most frequent words over all texts; of equals, the one that sorts first."""
+    """The most frequent words over all texts, at most ``limit``; none that occurs once."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunks: Counter[str] = Counter()
@@ -138,7 +166,7 @@ def frequent_words(docs: DataFrame, text_column: str = "text", limit: int = LEXI
         yield counted()
 
     counts = docs.select(text_column).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [r.word for r in counts.orderBy(F.desc("n"), "word").limit(limit).collect()]
+    return [r.word for r in most_frequent(stored(counts.filter("n > 1"), "word-counts"), limit).collect()]
 
 
 _tokenizers: dict[tuple[int, int], WordBpe] = {}
