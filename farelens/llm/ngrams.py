@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farelens.llm.rows import documents, in_fold, stored
+from farelens.llm.rows import documents, in_fold, most_frequent, stored
 
 #: Stands for the end of a text. Words hold no white space, so none equals it.
 END = b"\n"
@@ -121,8 +121,8 @@ def count_runs(docs: DataFrame, text_column: str, common: dict[bytes, int]) -> d
         yield counted()
 
     counts = docs.select(text_column).mapInArrow(runs, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
-    # runs of two have smaller numbers, so of equal counts the shorter run, which the longer one needs, comes first
-    return {r.run: r.n for r in counts.filter("n > 1").orderBy(F.desc("n"), "run").limit(MAX_ARCS).collect()}
+    # a longer run needs the shorter ones in it, which are at least as frequent and so are kept with it
+    return {r.run: r.n for r in most_frequent(stored(counts.filter("n > 1"), "word-runs"), MAX_ARCS).collect()}
 
 
 class BackoffAutomaton:
@@ -205,7 +205,8 @@ def score_documents(docs: DataFrame, held_out: Column, id_column: str = "doc_id"
     total, distinct, once, twice = corpus.agg(
         F.coalesce(F.sum("seen"), F.lit(0)), F.count("*"), F.count_if(F.col("seen") == 1), F.count_if(F.col("seen") == 2)).first()
     discount = min(0.9, max(0.1, once / (once + 2 * twice))) if once else 0.5
-    top = corpus.orderBy((F.col("word") == END).desc(), F.desc("seen"), "word").limit(COMMON_WORDS).select("word", "seen").collect()
+    top = corpus.filter(F.col("word") == END).union(most_frequent(corpus.filter(F.col("word") != END), COMMON_WORDS - 1, "seen"))
+    top = sorted(top.select("word", "seen").collect(), key=lambda r: (r.word != END, -r.seen, r.word))
     common = {bytes(r.word): i for i, r in enumerate(top, 1)}  # END, if any text was learned from, has number 1
     runs = count_runs(docs.filter(~held_out), text_column, common)
     spark = docs.sparkSession
