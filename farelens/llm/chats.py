@@ -62,11 +62,9 @@ def reply_paths(messages: DataFrame) -> DataFrame:
     paths, open_before = stored(paths, "reply-paths"), None
     while (still_open := paths.filter("above IS NOT NULL").count()) and still_open != open_before:
         upper = paths.select(F.col("message_id").alias("above"), F.col("path").alias("start"), F.col("above").alias("further"))
-        paths = stored(
-            paths.join(upper, "above", "left").select(
-                "message_id", F.when(F.col("start").isNull(), F.col("path")).otherwise(F.concat("start", "path")).alias("path"),
-                F.col("further").alias("above")),
-            "reply-paths")
+        longer = paths.filter("above IS NOT NULL").join(upper, "above").select(
+            "message_id", F.concat("start", "path").alias("path"), F.col("further").alias("above"))
+        paths = stored(paths.filter("above IS NULL").unionByName(longer), "reply-paths")
         open_before = still_open
     return paths.filter("above IS NULL").select("message_id", "path")
 
