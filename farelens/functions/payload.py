@@ -30,18 +30,39 @@ def json_to_record(text: Column, schema: T.StructType) -> Column:
     The result struct carries ``_corrupt_record``: set when the text is not one
     object or a value has the wrong JSON type (that field alone is null).
     Keys are case-sensitive, extra keys are ignored, missing keys are null.
+    Text fields are parsed as variants first, because the parser would take any
+    JSON value as text.
     """
-    with_corrupt = T.StructType(list(schema.fields) + [T.StructField(CORRUPT_COLUMN, T.StringType())])
-    return F.from_json(
-        text,
-        with_corrupt,
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN},
-    )
+    text_fields = {f.name for f in schema.fields if isinstance(f.dataType, T.StringType)}
+    corrupt = T.StructField(CORRUPT_COLUMN, T.StringType())
+    loose = T.StructType([T.StructField(f.name, T.VariantType()) if f.name in text_fields else f for f in schema.fields] + [corrupt])
+    parsed = F.from_json(text, loose, {
+        "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN,
+        "allowNonNumericNumbers": "false", "allowSingleQuotes": "false",
+    })
+
+    def typed(record: Column) -> Column:
+        kinds = {c: F.schema_of_variant(record[c]) for c in text_fields}
+        fields = [F.when(kinds[f.name] == "STRING", F.try_variant_get(record[f.name], "$", "string")).alias(f.name)
+                  if f.name in text_fields else record[f.name].alias(f.name) for f in schema.fields]
+        wrong = record[CORRUPT_COLUMN].isNotNull()
+        for kind in kinds.values():
+            wrong = wrong | ~F.coalesce(kind, F.lit("VOID")).isin("STRING", "VOID")
+        return F.struct(*fields, F.when(wrong, text).alias(CORRUPT_COLUMN))
+
+    nothing = F.struct(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields), text.alias(CORRUPT_COLUMN))
+    return F.when(is_single_object(text), F.transform(F.array(parsed), typed)[0]).otherwise(nothing)
+
+
+def is_single_object(text: Column) -> Column:
+    """True when the text is one JSON object and nothing else follows it; the parser's leniencies apply."""
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce(F.json_object_keys(text).isNotNull() & alone, F.lit(False))
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text parses as exactly one JSON object."""
-    return F.json_object_keys(text).isNotNull()
+    """True when the text is exactly one object in strict JSON."""
+    return is_single_object(text) & F.try_parse_json(text).isNotNull()
 
 
 def usable_number(c: Column) -> Column:

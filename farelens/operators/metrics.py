@@ -1,7 +1,8 @@
 """Regression metrics as one aggregation: n, R2, RMSE and MAE.
 
 R2 is ``1 - SSE/SST`` (not the squared correlation). Pairs with a null or NaN
-label or prediction are left out. R2 is null when the labels have no
+label or prediction are left out;
+a group that has no other pairs still gets its row. R2 is null when the labels have no
 variance (including a single pair); all metrics are null for no pairs.
 """
 
@@ -18,14 +19,14 @@ def regression_metrics(df: DataFrame, label: str = "price", prediction: str = "p
     """One row (or one per ``by`` group): n, r2, rmse, mae."""
     y = F.col(label).cast("double")
     p = F.col(prediction).cast("double")
-    pairs = df.where(usable_number(y) & usable_number(p))
+    usable = usable_number(y) & usable_number(p)
     aggs = [
-        F.count(F.lit(1)).alias("n"),
-        F.sum((y - p) * (y - p)).alias("_sse"),
-        F.sum(F.abs(y - p)).alias("_sae"),
-        F.var_pop(y).alias("_var"),
+        F.count_if(usable).alias("n"),
+        F.sum(F.when(usable, (y - p) * (y - p))).alias("_sse"),
+        F.sum(F.when(usable, F.abs(y - p))).alias("_sae"),
+        F.var_pop(F.when(usable, y)).alias("_var"),
     ]
-    grouped = pairs.groupBy(*by).agg(*aggs) if by else pairs.agg(*aggs)
+    grouped = df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
     n = F.col("n")
     sst = F.col("_var") * n
     return grouped.select(

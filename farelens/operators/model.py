@@ -9,13 +9,15 @@ pair a new forest with old vocabularies.
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark import keyword_only
+from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,6 +40,13 @@ FOREST_DEFAULTS = {
 }
 
 
+# Layout of the training rows: partitions at least, and rows in each at most, about.
+MIN_TRAIN_PARTITIONS = 16
+PARTITION_ROWS = 200_000
+
+VERSION_SCHEMA = "number long, folder string"
+
+
 class RecordSchemaStage(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     """First stage of a bundle: holds the record schema and column roles.
 
@@ -124,15 +133,37 @@ class ModelBundle:
         return self.transform(scorable).select(*keep, PREDICTION)
 
     def save(self, path: str, overwrite: bool = False) -> None:
-        """Save as one directory; an existing model is replaced only with ``overwrite``."""
-        writer = self.pipeline.write()
-        if overwrite:
-            writer = writer.overwrite()
-        writer.save(path)
+        """Save as a new version under ``path``; an existing model is replaced only with ``overwrite``.
+
+        The version is listed once it is whole, so a reader gets either the old
+        model or the new one, also if the save fails halfway. Old versions stay.
+        """
+        spark = SparkSession.active()
+        versions = saved_versions(spark, path)
+        if versions and not overwrite:
+            raise FileExistsError(f"{path} holds a model already")
+        folder = f"version-{uuid.uuid4().hex}"
+        self.pipeline.write().save(f"{path}/{folder}")
+        number = max((v.number for v in versions), default=0) + 1
+        listed = spark.createDataFrame([(number, folder)], VERSION_SCHEMA).coalesce(1)
+        listed.write.mode("append").parquet(f"{path}/versions")
 
     @staticmethod
     def load(path: str) -> "ModelBundle":
-        return ModelBundle(PipelineModel.load(path))
+        """The newest whole version under ``path``."""
+        versions = saved_versions(SparkSession.active(), path)
+        newest = f"{path}/{max(versions).folder}" if versions else path
+        return ModelBundle(PipelineModel.load(newest))
+
+
+def saved_versions(spark: SparkSession, path: str) -> list:
+    """Number and folder of each whole model version under ``path``."""
+    try:
+        return spark.read.schema(VERSION_SCHEMA).parquet(f"{path}/versions").collect()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
 
 
 def train_bundle(train: DataFrame, spec: FeatureSpec = DEFAULT_SPEC, seed: int = DEFAULT_SEED,
@@ -143,15 +174,14 @@ def train_bundle(train: DataFrame, spec: FeatureSpec = DEFAULT_SPEC, seed: int =
     (indexer counts, scaler range, forest metadata and tree building).
     """
     needed = [*spec.text_features(), *spec.numeric_features(), spec.label]
-    rows = fit_rows(train, spec).select(*needed)
-    # Tree building parallelises over input partitions; a small or single-file input
-    # is spread over the cluster's cores (by row content, so the layout is repeatable).
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() < cores:
-        rows = rows.repartition(cores, F.xxhash64(*[F.col(c) for c in needed]))
-    rows = rows.persist()
+    usable = fit_rows(train, spec)
+    n = usable.count()
+    # Bagging draws by partition and position, so the layout follows the rows alone and never
+    # the cluster. The id spreads quotes that are equal in all else.
+    order = [*needed, *(c for c in ("id",) if c in usable.columns)]
+    parts = max(MIN_TRAIN_PARTITIONS, -(-n // PARTITION_ROWS))
+    rows = usable.select(*order).repartition(parts, *order).sortWithinPartitions(*order).select(*needed).persist()
     try:
-        n = rows.count()
         schema_stage = RecordSchemaStage(
             schemaJson=json.dumps(record.jsonValue()),
             categoricalCols=list(spec.text_features()),

@@ -26,9 +26,10 @@ from farelens.operators.features import (
 )
 from farelens.operators.model import RecordSchemaStage
 from farelens.operators.prepare import features_usable
-from farelens.plans.common import accepted_messages, quotes
+from farelens.plans.common import QUOTES, accepted_messages, quotes
 from farelens.schema import DEFAULT_SPEC, MESSAGE_RECORD_SCHEMA
 from farelens.session import scratch_path
+from farelens.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -174,7 +175,7 @@ SELECT id, position, value FROM entries WHERE value <> 0
 
 def categorical_discovery(spark: SparkSession, base_dir: str) -> DataFrame:
     """Text columns of the quote table with their positions; reads the schema only."""
-    found = discover_categorical(quotes(spark, base_dir).schema)
+    found = discover_categorical(read_table(spark, base_dir, QUOTES).schema)
     return spark.createDataFrame(found, "position int, column_name string")
 
 
@@ -241,9 +242,10 @@ def feature_assemble(spark: SparkSession, base_dir: str) -> DataFrame:
     return vector_entries(model.transform(rows), layout, DEFAULT_SPEC, ["id"])
 
 
-def encoding_fit(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The learned encoding's block layout and numeric ranges."""
+def encoding_fit(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """The learned encoding's block layout and numeric ranges; the encoding is saved at ``path`` for later scoring."""
     model, _ = fitted_encoding(spark, base_dir)
+    save_encoding(model, path or scratch_path(spark, "encoding"))
     return layout_frame(spark, encoding_layout(model, DEFAULT_SPEC))
 
 

@@ -9,8 +9,9 @@ from pyspark.ml.linalg import DenseVector, SparseVector
 from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from farelens.operators.features import feature_width, fit_rows, labels_by_column
+from farelens.operators.features import discover_categorical, feature_width, fit_rows, labels_by_column
 from farelens.operators.metrics import regression_metrics
 from farelens.operators.model import PREDICTION, ModelBundle, max_tree_depth, train_bundle
 from farelens.operators.prepare import (
@@ -25,7 +26,7 @@ from farelens.operators.prepare import (
 )
 from farelens.plans.common import accepted_messages, quotes
 from farelens.plans.preparation import prepare_capped
-from farelens.schema import DEFAULT_SPEC, LABEL
+from farelens.schema import DEFAULT_SPEC, LABEL, FeatureSpec
 from farelens.session import scratch_path
 
 log = logging.getLogger(__name__)
@@ -60,6 +61,23 @@ def forest_fit(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED) ->
     return model_summary(bundle, forest_training_rows(spark, base_dir))
 
 
+def train_discovered_columns(spark: SparkSession, table: DataFrame, model_path: str, cap: float = DEFAULT_CAP,
+                             seed: int = DEFAULT_SEED) -> DataFrame:
+    """Train on every text column that ``table`` has, so a further column needs no list of names.
+
+    The column names are saved with the model. Returns them with the vector
+    width, the training rows and R2 on them.
+    """
+    found = tuple(name for _, name in discover_categorical(table.schema))
+    spec = FeatureSpec(categorical=found)
+    rows = fit_rows(cap_label(table, cap), spec)
+    record = T.StructType([T.StructField(f.name, f.dataType) for f in table.schema])
+    bundle = train_bundle(rows, spec, seed, record)
+    bundle.save(model_path)
+    return model_summary(bundle, rows).select(
+        F.array(*map(F.lit, bundle.spec.text_features())).alias("text_columns"), "feature_width", "train_rows", "train_r2")
+
+
 def predict_messages(spark: SparkSession, base_dir: str, bundle: ModelBundle) -> DataFrame:
     """message_id, price and prediction for every accepted message."""
     return bundle.transform(accepted_messages(spark, base_dir)).select("message_id", LABEL, PREDICTION)
@@ -72,8 +90,8 @@ def forest_predict(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED)
 
 def prediction_preview(spark: SparkSession, base_dir: str, rows: int = 20) -> DataFrame:
     """The first ``rows`` accepted messages by message_id with prediction and label."""
-    preds = forest_predict(spark, base_dir)
-    return preds.orderBy("message_id").limit(rows).select("message_id", PREDICTION, LABEL)
+    first = accepted_messages(spark, base_dir).orderBy("message_id").limit(rows)
+    return train_forest_bundle(spark, base_dir).transform(first).select("message_id", PREDICTION, LABEL)
 
 
 def forest_save_load(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
@@ -158,10 +176,7 @@ def evaluate_job(spark: SparkSession, base_dir: str, out_dir: str | None = None,
 def holdout_evaluation_job(spark: SparkSession, base_dir: str, test_share: float = DEFAULT_TEST_SHARE,
                            seed: int = DEFAULT_SEED, cap: float = DEFAULT_CAP) -> DataFrame:
     """Cap, split, fit on the training rows, score the held-out rows: one metrics row."""
-    capped = cast_label(cap_label(quotes(spark, base_dir), cap))
-    flagged = split_flag(capped, test_share, seed)
-    bundle = train_bundle(flagged.where(~F.col("is_test")), DEFAULT_SPEC, seed)
-    scored = bundle.score(flagged.where(F.col("is_test")), keep=[LABEL])
+    bundle, scored = holdout_scores(spark, base_dir, test_share, seed, cap)
     return regression_metrics(scored, LABEL, PREDICTION).select(
         F.lit(bundle.train_rows).cast("bigint").alias("train_rows"),
         F.col("n").alias("test_rows"), "r2", "rmse", "mae")

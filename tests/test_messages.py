@@ -71,6 +71,7 @@ def test_payload_text_replaces_invalid_bytes(spark):
 
 def test_roundtrip_loses_nothing(spark):
     quotes = spark.read.parquet(f"{SMALL}/fare_quotes.parquet").withColumn("price", F.col("price").cast("double"))
+    quotes = quotes.withColumn("duration", F.nanvl("duration", F.lit(None).cast("double")))  # JSON has no NaN
     back = messaging.message_roundtrip(spark, SMALL).collect()
     assert as_multiset(back, 15) == as_multiset(quotes.collect(), 15)
 

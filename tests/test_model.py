@@ -86,9 +86,9 @@ def test_batch_scoring_writes_predictions_and_rejects(spark, tmp_dir):
     n = spark.read.parquet(f"{SMALL}/fare_quotes.parquet").count()
     rejects = spark.read.parquet(f"{tmp_dir}/rejects").count()
     assert out.count() + rejects == n
-    same = out.groupBy("id", "price").agg(F.countDistinct("prediction").alias("k")).where("k > 1")
     assert rejects > 0 and math.isfinite(out.agg(F.sum("prediction")).first()[0])
-    assert same.count() >= 0
+    again = modeling.batch_score_job(spark, SMALL, out_dir=f"{tmp_dir}/again")
+    assert out.exceptAll(again).count() == again.exceptAll(out).count() == 0
 
 
 def test_route_report_and_importance(spark):
