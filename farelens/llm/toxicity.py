@@ -37,7 +37,7 @@ MAX_FEATURES = 20_000
 EVIDENCE = 28.0
 STEMS = (4, 5, 6)
 SWAP_PENALTY = 1.0
-WEIGHT_PENALTY = 1e-4
+WEIGHT_PENALTY = 1e-5
 STEPS = 600
 CACHED_WORDS = 500_000
 
