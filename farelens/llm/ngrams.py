@@ -12,7 +12,7 @@ import math
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import count
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -28,10 +28,12 @@ END = b"\n"
 WORD_BITS = 12
 COMMON_WORDS = (1 << WORD_BITS) - 1
 #: The most frequent runs of words become arcs; rarer runs are reached through failure arcs.
-MAX_ARCS = 300_000
+MAX_ARCS = 150_000
 #: Tokens that share one word list.
-BLOCK_TOKENS = 4_000_000
-RUNS_AT_ONCE = 8_000_000
+BLOCK_TOKENS = 2_000_000
+RUNS_AT_ONCE = 1_000_000
+#: Rows of a word list that are handed to Spark at once.
+LIST_ROWS = 100_000
 ENCODED_SCHEMA = (
     "block long, doc_id long, held_out boolean, tokens binary, n_tokens long, number int, word binary, n long"
 )
@@ -61,9 +63,12 @@ def encode_blocks(docs: DataFrame, id_column: str, text_column: str, held_out: C
             return pa.RecordBatch.from_arrays(
                 [pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(length, f.type) for f in arrow], schema=arrow)
 
-        def word_list() -> pa.RecordBatch:
+        def word_list() -> Iterator[pa.RecordBatch]:
             n = np.bincount(np.concatenate([np.zeros(0, "<i4"), *learned]), minlength=len(numbers))
-            return rows(word=[*numbers], number=np.arange(len(numbers), dtype="int32"), n=n)
+            words = iter(numbers)
+            for at in range(0, len(numbers), LIST_ROWS):
+                some = [*islice(words, LIST_ROWS)]
+                yield rows(word=some, number=np.arange(at, at + len(some), dtype="int32"), n=n[at : at + len(some)])
 
         def fresh() -> tuple[int, defaultdict[bytes, int], list[np.ndarray], int]:
             return part + next(blocks), defaultdict(count().__next__), [], 0
@@ -79,10 +84,10 @@ def encode_blocks(docs: DataFrame, id_column: str, text_column: str, held_out: C
                 packed = [zlib.compress(f.view("u1").reshape(-1, 4).T.tobytes(), 1) for f in found]
                 yield rows(doc_id=ids, held_out=held, tokens=packed, n_tokens=list(map(len, found)))
                 if size >= BLOCK_TOKENS:
-                    yield word_list()
+                    yield from word_list()
                     block, numbers, learned, size = fresh()
         if size:
-            yield word_list()
+            yield from word_list()
 
     chosen = docs.select(F.col(id_column).cast("long"), text_column, held_out)
     return stored(chosen.mapInArrow(encode, schema), "encoded-documents")
@@ -108,16 +113,15 @@ def count_runs(docs: DataFrame, text_column: str, common: dict[bytes, int]) -> d
             found, n = np.unique(np.concatenate([np.zeros(0, "int64"), *waiting]), return_counts=True)
             return pa.RecordBatch.from_pydict({"run": found, "n": n})
 
-        for batch in batches:
-            for text in batch.column(0).to_pylist():
-                ids = np.array([known(w, 0) for w in [END, *text_words(text)]], "int64")
-                two = np.where((ids[:-1] > 0) & (ids[1:] > 0), ids[:-1] << WORD_BITS | ids[1:], 0)
-                three = np.where((two[:-1] > 0) & (ids[2:] > 0), two[:-1] << WORD_BITS | ids[2:], 0)
-                waiting += [two[two > 0], three[three > 0]]
-                size += len(waiting[-1]) + len(waiting[-2])
-                if size >= RUNS_AT_ONCE:
-                    yield counted()
-                    waiting, size = [], 0
+        for text in (t for b in batches for i in range(0, b.num_rows, 500) for t in b.column(0).slice(i, 500).to_pylist()):
+            ids = np.array([known(w, 0) for w in [END, *text_words(text)]], "int64")
+            two = np.where((ids[:-1] > 0) & (ids[1:] > 0), ids[:-1] << WORD_BITS | ids[1:], 0)
+            three = np.where((two[:-1] > 0) & (ids[2:] > 0), two[:-1] << WORD_BITS | ids[2:], 0)
+            waiting += [two[two > 0], three[three > 0]]
+            size += len(waiting[-1]) + len(waiting[-2])
+            if size >= RUNS_AT_ONCE:
+                yield counted()
+                waiting, size = [], 0
         yield counted()
 
     counts = docs.select(text_column).mapInArrow(runs, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
@@ -210,13 +214,15 @@ def score_documents(docs: DataFrame, held_out: Column, id_column: str = "doc_id"
     common = {bytes(r.word): i for i, r in enumerate(top, 1)}  # END, if any text was learned from, has number 1
     runs = count_runs(docs.filter(~held_out), text_column, common)
     spark = docs.sparkSession
-    sent = spark.sparkContext.broadcast((runs, [0, *(r.seen for r in top)], total, distinct, discount))
+    packed_runs = np.array([*runs.items()], "int64").reshape(-1, 2)  # as a dict it would stay in each worker's memory
+    sent = spark.sparkContext.broadcast((packed_runs, [0, *(r.seen for r in top)], total, distinct, discount))
     key = hash((total, distinct, len(runs), sum(runs)))
 
     def score(texts: pa.Table, words: pa.Table) -> pa.Table:
         if key not in _automata:
             _automata.clear()
-            _automata[key] = BackoffAutomaton(*sent.value)
+            arcs, *counts = sent.value
+            _automata[key] = BackoffAutomaton(dict(arcs.tolist()), *counts)
         automaton = _automata[key]
         numbers, seen, ids = (words.column(c).to_numpy() for c in ("number", "seen", "common"))
         size = int(numbers.max()) + 1 if len(numbers) else 0
