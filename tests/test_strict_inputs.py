@@ -107,3 +107,28 @@ def test_stream_without_message_numbers_is_keyed_by_place(spark, tmp_dir):
     scored, refused = (read_batches(spark, p) for p in (scorer.predictions, scorer.quarantine))
     assert {"topic", "topic_partition", "partition_offset"} <= {*scored.columns}
     assert scored.count() + refused.count() == messages.where("topic_partition = 1").count()
+
+
+def test_train_and_evaluate_jobs_report_their_stored_parts(spark, tmp_dir):
+    row = modeling.evaluate_job(spark, SMALL, tmp_dir).first()
+    stored = spark.read.parquet(f"{tmp_dir}/prepared/tables")
+    test = stored.where("part = 'test'").toPandas()
+    usable = test[test.duration.notna() & test.days_left.notna()]
+    assert (row.n, row.rejected) == (len(usable), len(test) - len(usable))
+    scored = ModelBundle.load(f"{tmp_dir}/model").score(stored.where("part = 'test'"), keep=["price"]).toPandas()
+    error = scored.prediction - scored.price
+    assert row.rmse == pytest.approx((error**2).mean() ** 0.5) and row.mae == pytest.approx(error.abs().mean())
+    assert row.r2 == pytest.approx(1 - (error**2).sum() / ((scored.price - scored.price.mean()) ** 2).sum())
+    trained = modeling.train_job(spark, SMALL, f"{tmp_dir}/again").first()
+    train = stored.where("part = 'train'").toPandas()
+    fit = train[train.duration.notna() & train.days_left.notna()]
+    assert (trained.train_rows, trained.skipped_rows, trained.num_trees) == (len(fit), len(train) - len(fit), 20)
+    assert trained.feature_width == sum(fit[c].nunique() + 1 for c in FeatureSpec().text_features()) + 2
+
+
+def test_preview_shows_the_first_accepted_messages(spark):
+    shown = modeling.prediction_preview(spark, SMALL, rows=5).collect()
+    accepted = decode_messages(spark.read.parquet(f"{SMALL}/fare_messages.parquet")).where("reason IS NULL")
+    first = accepted.orderBy("message_id").limit(5).collect()
+    assert sorted((r.message_id, r.price or -1) for r in shown) == [(r.message_id, r.price or -1) for r in first]
+    assert all(r.prediction > 0 for r in shown)
