@@ -95,6 +95,17 @@ def keep_accepted(decoded: DataFrame) -> DataFrame:
     return keep_where(decoded, F.col("reason").isNull())
 
 
+def first_copies(messages: DataFrame, order: str = "message_id") -> DataFrame:
+    """``messages`` with one row for each distinct payload: the one with the smallest ``order``.
+
+    Payloads are equal only byte for byte; null payloads count as one. Copies
+    are dropped in each task before the shuffle.
+    """
+    rest = [c for c in messages.columns if c != order]
+    first = F.min(F.struct(order, *rest)).alias("first")
+    return messages.groupBy(F.sha2("value", 256).alias("digest")).agg(first).select(*(f"first.{c}" for c in messages.columns))
+
+
 def redeliveries(messages: DataFrame) -> DataFrame:
     """Per topic partition: messages with a payload, and redelivered copies.
 

@@ -13,7 +13,7 @@ import uuid
 
 from pyspark import keyword_only
 from pyspark.errors import AnalysisException
-from pyspark.ml import Pipeline, PipelineModel, Transformer
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
@@ -166,29 +166,43 @@ def saved_versions(spark: SparkSession, path: str) -> list:
         return []
 
 
-def train_bundle(train: DataFrame, spec: FeatureSpec = DEFAULT_SPEC, seed: int = DEFAULT_SEED,
-                 record: T.StructType = MESSAGE_RECORD_SCHEMA, **forest_params) -> ModelBundle:
-    """Fit encoding and forest on the usable rows of ``train``.
+def training_layout(train: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> tuple[DataFrame, int]:
+    """The usable rows of ``train``, laid out for fitting, and their number.
 
-    The projected training rows are cached for the fit's several passes
-    (indexer counts, scaler range, forest metadata and tree building).
+    Bagging draws by partition and position, so the layout follows the rows
+    alone and never the cluster. The id spreads quotes that are equal in all else.
     """
     needed = [*spec.text_features(), *spec.numeric_features(), spec.label]
     usable = fit_rows(train, spec)
     n = usable.count()
-    # Bagging draws by partition and position, so the layout follows the rows alone and never
-    # the cluster. The id spreads quotes that are equal in all else.
     order = [*needed, *(c for c in ("id",) if c in usable.columns)]
     parts = max(MIN_TRAIN_PARTITIONS, -(-n // PARTITION_ROWS))
-    rows = usable.select(*order).repartition(parts, *order).sortWithinPartitions(*order).select(*needed).persist()
+    return usable.select(*order).repartition(parts, *order).sortWithinPartitions(*order).select(*needed), n
+
+
+def bundle_encoding(spec: FeatureSpec = DEFAULT_SPEC, record: T.StructType = MESSAGE_RECORD_SCHEMA) -> list:
+    """The stages of a bundle before its regression: record schema, then feature encoding."""
+    schema_stage = RecordSchemaStage(
+        schemaJson=json.dumps(record.jsonValue()),
+        categoricalCols=list(spec.text_features()),
+        numericCols=list(spec.numeric_features()),
+        labelCol=spec.label,
+    )
+    return [schema_stage, *encoding_stages(spec)]
+
+
+def train_bundle(train: DataFrame, spec: FeatureSpec = DEFAULT_SPEC, seed: int = DEFAULT_SEED,
+                 record: T.StructType = MESSAGE_RECORD_SCHEMA, regression: Estimator | None = None,
+                 **forest_params) -> ModelBundle:
+    """Fit encoding and forest (or another ``regression``) on the usable rows of ``train``.
+
+    The projected training rows are cached for the fit's several passes
+    (indexer counts, scaler range, forest metadata and tree building).
+    """
+    rows, n = training_layout(train, spec)
+    rows.persist()
     try:
-        schema_stage = RecordSchemaStage(
-            schemaJson=json.dumps(record.jsonValue()),
-            categoricalCols=list(spec.text_features()),
-            numericCols=list(spec.numeric_features()),
-            labelCol=spec.label,
-        )
-        stages = [schema_stage, *encoding_stages(spec), forest(spec, seed, **forest_params)]
+        stages = [*bundle_encoding(spec, record), regression or forest(spec, seed, **forest_params)]
         fitted = Pipeline(stages=stages).fit(rows)
     finally:
         rows.unpersist()
