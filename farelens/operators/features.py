@@ -209,6 +209,42 @@ def scaled_value(x, block: Block):
     return (x.cast("double") - F.lit(lo)) / F.lit(hi - lo)
 
 
+def number_ranges(rows: DataFrame, spec: FeatureSpec = DEFAULT_SPEC, offset: int = 0) -> list[Block]:
+    """The blocks of the numeric features with their range over ``rows``, from one aggregation."""
+    names = spec.numeric_features()
+    ends = rows.agg(*(end(F.col(c).cast("double")) for c in names for end in (F.min, F.max))).first()
+    return [Block(c, offset + i, 1, ends[2 * i], ends[2 * i + 1]) for i, c in enumerate(names)]
+
+
+def table_layout(rows: DataFrame, ranks: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> list[Block]:
+    """The blocks of the encoding that ``rows`` give, from the ``label_counts`` of these rows."""
+    labels = {r.column_name: r["count"] for r in ranks.groupBy("column_name").count().collect()}
+    blocks, offset = [], 0
+    for c in spec.text_features():
+        blocks.append(Block(c, offset, labels.get(c, 0) + 1, None, None))
+        offset += blocks[-1].width
+    return blocks + number_ranges(rows, spec, offset)
+
+
+def ranked_entries(df: DataFrame, ranks: DataFrame, layout: list[Block], keys: list[str]) -> DataFrame:
+    """``keys``, ``column_name``, ``width``, ``slot``, ``position`` and ``value`` of each block's entry in each row's vector.
+
+    Labels find their slot by a join, so no vocabulary passes the driver. Pass
+    ``ranks`` as a stored table: its size is then known, and Spark sends it to
+    every task only if it is small.
+    """
+    cells = F.array(*(
+        F.struct(
+            F.lit(b.name).alias("column_name"), F.lit(b.offset).alias("offset"), F.lit(b.width).alias("width"),
+            (F.col(b.name) if b.min_value is None else F.lit(None)).cast("string").alias("label"),
+            (F.lit(1.0) if b.min_value is None else scaled_value(F.col(b.name), b)).alias("value"),
+        ) for b in layout))
+    slots = ranks.select("column_name", "label", F.col("idx").cast("int").alias("rank"))
+    found = df.select(*keys, F.inline(cells)).join(slots, ["column_name", "label"], "left")
+    found = found.withColumn("slot", F.coalesce("rank", F.col("width") - 1))
+    return found.select(*keys, "column_name", "width", "slot", (F.col("offset") + F.col("slot")).alias("position"), "value")
+
+
 def vector_entries(encoded: DataFrame, layout: list[Block], spec: FeatureSpec = DEFAULT_SPEC,
                    keys: list[str] | None = None) -> DataFrame:
     """Non-zero entries of each row's feature vector: ``keys``, position, value.

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.operators.features import (
-    INDEX_SUFFIX,
     NUMERIC_VECTOR,
+    Block,
     discover_categorical,
     encoding_layout,
     fit_encoding,
@@ -21,7 +21,10 @@ from farelens.operators.features import (
     label_counts,
     label_frequencies,
     layout_frame,
+    number_ranges,
+    ranked_entries,
     scaled_value,
+    table_layout,
     vector_entries,
 )
 from farelens.operators.model import RecordSchemaStage
@@ -195,17 +198,20 @@ def fitted_encoding(spark: SparkSession, base_dir: str) -> tuple[PipelineModel,
     return fit_encoding(rows, DEFAULT_SPEC), rows
 
 
+def ranked_encoding(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, list[Block]]:
+    """The quote fit rows, their labels' ranks as a stored table, and the layout of the encoding."""
+    rows = _fit_quotes(spark, base_dir)
+    path = scratch_path(spark, "label-ranks")
+    label_counts(rows, DEFAULT_SPEC.text_features()).write.parquet(path)
+    ranks = spark.read.parquet(path)
+    return rows, ranks, table_layout(rows, ranks, DEFAULT_SPEC)
+
+
 def one_hot_encode(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per fit row and text column: vector width (labels + 1) and the set slot."""
-    model, rows = fitted_encoding(spark, base_dir)
-    layout = {b.name: b for b in encoding_layout(model, DEFAULT_SPEC)}
-    encoded = model.transform(rows)
-    per_column = F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.lit(layout[c].width).alias("width"),
-                 F.col(c + INDEX_SUFFIX).cast("int").alias("slot"))
-        for c in DEFAULT_SPEC.text_features()
-    ])
-    return encoded.select("id", F.inline(per_column))
+    rows, ranks, layout = ranked_encoding(spark, base_dir)
+    text = layout[: len(DEFAULT_SPEC.text_features())]
+    return ranked_entries(rows, ranks, text, ["id"]).select("id", "column_name", "width", "slot")
 
 
 def numeric_assemble(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -229,17 +235,14 @@ def count_unusable_numbers(spark: SparkSession, base_dir: str) -> int:
 
 def min_max_scale(spark: SparkSession, base_dir: str) -> DataFrame:
     """Scaled duration and days_left of each fit row, by the fit rows' range."""
-    model, rows = fitted_encoding(spark, base_dir)
-    blocks = {b.name: b for b in encoding_layout(model, DEFAULT_SPEC)}
-    return rows.select("id", *[scaled_value(F.col(c), blocks[c]).alias(f"{c}_scaled")
-                               for c in DEFAULT_SPEC.numeric_features()])
+    rows = _fit_quotes(spark, base_dir)
+    return rows.select("id", *(scaled_value(F.col(b.name), b).alias(f"{b.name}_scaled") for b in number_ranges(rows)))
 
 
 def feature_assemble(spark: SparkSession, base_dir: str) -> DataFrame:
     """Non-zero feature vector entries of each fit row: id, position, value."""
-    model, rows = fitted_encoding(spark, base_dir)
-    layout = encoding_layout(model, DEFAULT_SPEC)
-    return vector_entries(model.transform(rows), layout, DEFAULT_SPEC, ["id"])
+    rows, ranks, layout = ranked_encoding(spark, base_dir)
+    return ranked_entries(rows, ranks, layout, ["id"]).where("value <> 0").select("id", "position", "value")
 
 
 def encoding_fit(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
@@ -257,8 +260,9 @@ def _encode_messages(spark: SparkSession, base_dir: str, model: PipelineModel) -
 
 def encoding_apply(spark: SparkSession, base_dir: str) -> DataFrame:
     """The quote-fitted encoding applied to accepted messages: non-zero entries."""
-    model, _ = fitted_encoding(spark, base_dir)
-    return _encode_messages(spark, base_dir, model)
+    _, ranks, layout = ranked_encoding(spark, base_dir)
+    found = ranked_entries(accepted_messages(spark, base_dir), ranks, layout, ["message_id"])
+    return found.where("value <> 0").select("message_id", "position", "value")
 
 
 def save_encoding(model: PipelineModel, path: str, overwrite: bool = False) -> PipelineModel:

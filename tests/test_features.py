@@ -140,3 +140,9 @@ def test_distributed_rank_spans_partitions(spark):
     for g in ("big", "small"):
         ordered = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1]))
         assert [got[(g, r[1])] for r in ordered] == list(range(len(ordered)))
+
+
+def test_joined_entries_equal_the_fitted_pipeline(spark):
+    """Messages with labels unseen in training take the same slots by join as from the saved encoding."""
+    joined, fitted = (as_multiset(f(spark, SMALL).collect()) for f in (encoding.encoding_apply, encoding.encoding_save_load))
+    assert joined == fitted

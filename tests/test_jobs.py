@@ -34,7 +34,7 @@ def test_clean_quotes_match_sql(spark, duck_small):
 
 def test_cleaning_sets_aside_with_the_first_reason(spark, tmp_dir):
     rows = [
-        quote(1), quote(1), quote(1, " AVA "), quote(1, "Ava", city="Zélbourg"),  # one quote in three spellings
+        quote(1), quote(1), quote(1, " AVA "), quote(1, "Ava", city="Ze\u0301lbourg"),  # one quote in three spellings
         quote(2, price=None), quote(3, duration=float("nan")), quote(3, duration=float("nan")), quote(4, price=0),
         quote(5, price=1), quote(5, price=2), quote(6, price=7), quote(6, price=-1), quote(7, None),
     ]
