@@ -1,14 +1,13 @@
 """Score texts with a backoff language model trained on the documents themselves.
 
-Every word is counted over the whole corpus. Runs of two and three frequent
-words become arcs of an automaton. A state stands for the last words read; if
-it has no arc for the next word, its failure arc leads to a shorter context at
-a price. One pass over a text from left to right adds up its log-probability.
+Words and runs of two and three words are counted over the whole corpus. Runs
+become arcs of an automaton. A state stands for the last words read; if it has
+no arc for the next word, its failure arc leads to a shorter context at a
+price. One pass over a text from left to right adds up its log-probability.
 """
 
 from __future__ import annotations
 
-import math
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -25,19 +24,22 @@ from farelens.llm.rows import documents, in_fold, most_frequent, stored
 
 #: Stands for the end of a text. Words hold no white space, so none equals it.
 END = b"\n"
-#: Words that can be part of an arc take 12 bits each; 0 stands for all others.
+#: Words that can be part of a context take 12 bits each; 0 stands for all others.
 WORD_BITS = 12
 COMMON_WORDS = (1 << WORD_BITS) - 1
-#: The most frequent runs of words become arcs; rarer runs are reached through failure arcs.
-MAX_ARCS = 150_000
-#: Tokens that share one word list.
-BLOCK_TOKENS = 2_000_000
-RUNS_AT_ONCE = 1_000_000
+#: Weight of the next shorter context's probability beside the counts of runs of two and of three words.
+PRIORS = (1000.0, 100.0)
+#: Tokens that share one word list and one automaton.
+BLOCK_TOKENS = 1_000_000
 #: Rows of a word list that are handed to Spark at once.
 LIST_ROWS = 100_000
 ENCODED_SCHEMA = (
     "block long, doc_id long, held_out boolean, tokens binary, n_tokens long, number int, word binary, n long"
 )
+SPLIT_SCHEMA = (
+    "block long, doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, rare_score double, words binary, "
+    "run long, n long"
+)
 
 
 def text_words(text: str | None) -> list[bytes]:
@@ -101,98 +103,108 @@ def count_words(encoded: DataFrame) -> DataFrame:
         words.select("block", "number", F.sum("n").over(same).alias("seen"), F.when(first, F.col("word")).alias("word")), "word-counts")
 
 
-def count_runs(docs: DataFrame, text_column: str, common: dict[bytes, int]) -> dict[int, int]:
-    """Counts of the ``MAX_ARCS`` most frequent runs of two and three common words; a text starts after an END."""
-    sent = docs.sparkSession.sparkContext.broadcast(common)
+def split_blocks(encoded: DataFrame, counted: DataFrame, common: dict[bytes, int], chances: tuple[float, float, float], total: int, distinct: int) -> DataFrame:
+    """Texts as numbers of common words, and the runs of two and three words in each block; stored.
+
+    A text's row also has what doesn't depend on context: ``n_known``,
+    ``base_score`` and ``rare_score``, the log-probability of its other words
+    among all others. A run's row has its count ``n`` in the block's documents
+    that aren't held out.
+    """
+    discount, unseen, others = chances
+    schema = encoded.sparkSession.createDataFrame([], SPLIT_SCHEMA).schema
+    arrow = to_arrow_schema(schema)
 
-    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, waiting, size = sent.value.get, [], 0
+    def rows(**columns: object) -> pa.Table:
+        length = len(next(iter(columns.values())))
+        return pa.Table.from_arrays(
+            [pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(length, f.type) for f in arrow], schema=arrow)
 
-        def counted() -> pa.RecordBatch:
-            found, n = np.unique(np.concatenate([np.zeros(0, "int64"), *waiting]), return_counts=True)
-            return pa.RecordBatch.from_pydict({"run": found, "n": n})
+    def split(texts: pa.Table, words: pa.Table) -> pa.Table:
+        numbers, seen, ids = (words.column(c).to_numpy() for c in ("number", "seen", "common"))
+        size = int(numbers.max()) + 1 if len(numbers) else 0
+        seen_of, common_of = np.zeros(size, "int64"), np.zeros(size, "int64")
+        np.maximum.at(seen_of, numbers, seen)
+        np.maximum.at(common_of, numbers, ids)
+        base = np.log10((seen_of + 1) / (total + distinct + 1))
+        alone = np.where(seen_of > 0, np.maximum(seen_of - discount, 1e-9) / max(total, 1), unseen)
+        rare = np.where(common_of > 0, 0.0, np.log10(alone / others))
+        known, bases, rares, packed, runs, learned = [], [], [], [], [], []
+        for text, held_out in zip(texts.column("tokens"), texts.column("held_out").to_pylist(), strict=True):
+            tokens = np.frombuffer(zlib.decompress(text.as_py()), "u1").reshape(4, -1).T.copy().view("<i4")[:, 0]
+            known.append(int((seen_of[tokens] > 0).sum()))
+            bases.append(float(base[tokens].sum()))
+            rares.append(float(rare[tokens].sum()))
+            packed.append(zlib.compress(common_of[tokens].astype("<u2").tobytes(), 1))
+            runs.append(word_runs(common_of[tokens]))
+            learned.append(np.full(len(runs[-1]), not held_out))
+        found, at = np.unique(np.concatenate([np.zeros(0, "int64"), *runs]), return_inverse=True)
+        counts = np.bincount(at, np.concatenate([np.zeros(0, bool), *learned]), len(found)).astype("int64")
+        block = texts.column("block")[0].as_py() if len(texts) else 0
+        return pa.concat_tables([
+            rows(block=[block] * len(known), doc_id=texts.column("doc_id").combine_chunks(), held_out=texts.column("held_out").combine_chunks(),
+                 n_tokens=texts.column("n_tokens").combine_chunks(), n_known=known, base_score=bases, rare_score=rares, words=packed),
+            rows(block=np.full(len(found), block), run=found, n=counts)])
+
+    names = encoded.sparkSession.createDataFrame([*common.items()], "word binary, common int")
+    in_runs = encoded.filter("word IS NOT NULL").select("block", "number", "word").join(F.broadcast(names), "word")
+    words = counted.select("block", "number", "seen", F.lit(0).alias("common")).union(
+        in_runs.select("block", "number", F.lit(0).cast("long"), "common"))
+    texts = encoded.filter("tokens IS NOT NULL").select("block", "doc_id", "held_out", "tokens", "n_tokens")
+    return stored(texts.groupBy("block").cogroup(words.groupBy("block")).applyInArrow(split, schema), "split-documents")
 
-        for text in (t for b in batches for i in range(0, b.num_rows, 500) for t in b.column(0).slice(i, 500).to_pylist()):
-            ids = np.array([known(w, 0) for w in [END, *text_words(text)]], "int64")
-            two = np.where((ids[:-1] > 0) & (ids[1:] > 0), ids[:-1] << WORD_BITS | ids[1:], 0)
-            three = np.where((two[:-1] > 0) & (ids[2:] > 0), two[:-1] << WORD_BITS | ids[2:], 0)
-            waiting += [two[two > 0], three[three > 0]]
-            size += len(waiting[-1]) + len(waiting[-2])
-            if size >= RUNS_AT_ONCE:
-                yield counted()
-                waiting, size = [], 0
-        yield counted()
 
-    counts = docs.select(text_column).mapInArrow(runs, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
-    # a longer run needs the shorter ones in it, which are at least as frequent and so are kept with it
-    return {r.run: r.n for r in most_frequent(stored(counts.filter("n > 1"), "word-runs"), MAX_ARCS).collect()}
+def word_runs(words: np.ndarray) -> np.ndarray:
+    """Each run of two or three words of a text as one number; only its last word may be other than common."""
+    words = np.append(1, words).astype("int64")  # a text starts after an END
+    two = np.where(words[:-1] > 0, words[:-1] << WORD_BITS | words[1:], 0)
+    three = np.where((two[:-1] > 0) & (words[1:-1] > 0), two[:-1] << WORD_BITS | words[2:], 0)
+    return np.concatenate([two[two > 0], three[three > 0]])
 
 
 class BackoffAutomaton:
-    """States for contexts of up to two common words, with absolute discounting.
+    """States for contexts of up to two common words; a context's number is its state.
 
-    ``seen`` has the count of each common word by its number, ``total`` the
-    tokens and ``distinct`` the words learned from. Words never seen share the
-    mass that the discount takes from single words.
+    ``runs`` has the count of each run that can occur in the texts to score,
+    ``seen`` and ``single`` the count and the probability of each common word;
+    number 0 stands for all other words. A count is smoothed with the
+    probability in the next shorter context, as if that had been seen
+    ``PRIORS`` times. All probabilities after a context add up to 1.
     """
 
-    def __init__(self, runs: dict[int, int], seen: list[int], total: int, distinct: int, discount: float):
-        self.total, self.discount = total, discount
-        self.unseen = math.log10(discount * distinct / total) if total else 0.0
-        mask = COMMON_WORDS
-        alone = [max(c - discount, 0.0) / max(total, 1) for c in seen]
-        chance: dict[int, float] = {}
-        kept: dict[int, float] = defaultdict(lambda: 1.0)  # of each context, what its arcs leave
-        shorter: dict[int, float] = defaultdict(lambda: 1.0)  # and what the same words leave in the next shorter one
-        for run, n in sorted(runs.items()):
-            context, word = run >> WORD_BITS, run & mask
-            before = runs[context] if context > mask else seen[context]
-            chance[run] = (n - discount) / before
-            kept[context] -= chance[run]
-            shorter[context] -= chance[run & (mask << WORD_BITS | mask)] if context > mask else alone[word]
-        states = {context: i for i, context in enumerate(sorted(kept), 1)}
-        self.own = [states.get(w, 0) for w in range(len(seen))]
-        self.failure, self.price, self.to_root = [0], [0.0], [0.0]
-        for context in states:
-            failure = states.get(context & mask, 0) if context > mask else 0
-            self.failure.append(failure)
-            self.price.append(math.log10(max(kept[context], 1e-9) / max(shorter[context], 1e-9)))
-            self.to_root.append(self.price[-1] + self.to_root[failure])
-        self.arcs = {}
-        for run, p in chance.items():
-            context, word = run >> WORD_BITS, run & mask
-            target = states.get((context & mask) << WORD_BITS | word) or self.own[word]
-            self.arcs[states[context] << WORD_BITS | word] = math.log10(p), target
-
-    def single(self, seen: np.ndarray) -> np.ndarray:
-        """Log-probability of words by their counts, without context."""
-        return np.where(seen > 0, np.log10(np.maximum(seen - self.discount, 1e-9) / max(self.total, 1)), self.unseen)
-
-    def score(self, words: list[int], single: list[float], start: int) -> float:
-        """Log-probability of a text's tokens, read after the common word ``start``."""
-        arcs, failure, price, state, score = self.arcs.get, self.failure, self.price, self.own[start], 0.0
-        for word, alone in zip(words, single, strict=True):
-            if not word:
-                score += self.to_root[state] + alone
-                state = 0
-                continue
+    def __init__(self, runs: np.ndarray, counts: np.ndarray, seen: np.ndarray, single: np.ndarray):
+        order = np.argsort(runs)
+        runs, counts = runs[order], counts[order]
+        longer = np.searchsorted(runs, 1 << 2 * WORD_BITS)
+        pairs, pair_counts, triples = runs[:longer], counts[:longer], runs[longer:]
+        chance = (pair_counts + PRIORS[0] * single[pairs & COMMON_WORDS]) / (seen[pairs >> WORD_BITS] + PRIORS[0])
+        # a block that has a run also has the shorter runs in it
+        before = pair_counts[np.searchsorted(pairs, triples >> WORD_BITS)]
+        shorter = chance[np.searchsorted(pairs, triples & ((1 << 2 * WORD_BITS) - 1))]
+        chance = np.append(chance, (counts[longer:] + PRIORS[1] * shorter) / (before + PRIORS[1]))
+        self.arcs = dict(zip(runs.tolist(), np.log10(chance).tolist(), strict=True))
+        self.price = dict(enumerate(np.log10(PRIORS[0] / (seen + PRIORS[0])).tolist()))
+        self.price.update(zip(pairs.tolist(), np.log10(PRIORS[1] / (pair_counts + PRIORS[1])).tolist(), strict=True))
+        self.single = np.log10(single).tolist()
+
+    def score(self, words: list[int], state: int) -> float:
+        """Log-probability of a text's words, read from ``state`` on."""
+        arcs, price, score = self.arcs.get, self.price, 0.0
+        for word in words:
             while state:
                 arc = arcs(state << WORD_BITS | word)
-                if arc:
-                    score += arc[0]
-                    state = arc[1]
+                if arc is not None:
+                    score += arc
+                    state = (state & COMMON_WORDS) << WORD_BITS | word if word else 0
                     break
-                score += price[state]
-                state = failure[state]
+                score += price[state]  # the failure arc, to the context without its first word
+                state = state & COMMON_WORDS if state > COMMON_WORDS else 0
             else:
-                score += alone
-                state = self.own[word]
+                score += self.single[word]
+                state = word
         return score
 
 
-_automata: dict[int, BackoffAutomaton] = {}
-
-
 def score_documents(docs: DataFrame, held_out: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Score every text with a model that learns from those that aren't ``held_out``.
 
@@ -201,6 +213,10 @@ def score_documents(docs: DataFrame, held_out: Column, id_column: str = "doc_id"
     ``base_score`` (add-one word counts) and ``score`` (the backoff model), both
     as log10. A null text has its end only. If all texts are held out, nothing
     is known and both scores are 0.
+
+    Runs of words are counted over the whole corpus. Each block of texts then
+    gets an automaton of the runs that it holds, so the model grows with the
+    corpus and no task needs all of it.
     """
     encoded = encode_blocks(docs, id_column, text_column, held_out)
     counted = count_words(encoded)
@@ -211,41 +227,24 @@ def score_documents(docs: DataFrame, held_out: Column, id_column: str = "doc_id"
     top = corpus.filter(F.col("word") == END).union(most_frequent(corpus.filter(F.col("word") != END), COMMON_WORDS - 1, "seen"))
     top = sorted(top.select("word", "seen").collect(), key=lambda r: (r.word != END, -r.seen, r.word))
     common = {bytes(r.word): i for i, r in enumerate(top, 1)}  # END, if any text was learned from, has number 1
-    runs = count_runs(docs.filter(~held_out), text_column, common)
-    spark = docs.sparkSession
-    packed_runs = np.array([*runs.items()], "int64").reshape(-1, 2)  # as a dict it would stay in each worker's memory
-    sent = spark.sparkContext.broadcast((packed_runs, [0, *(r.seen for r in top)], total, distinct, discount))
-    key = hash((total, distinct, len(runs), sum(runs)))
-
-    def score(texts: pa.Table, words: pa.Table) -> pa.Table:
-        if key not in _automata:
-            _automata.clear()
-            arcs, *counts = sent.value
-            _automata[key] = BackoffAutomaton(dict(arcs.tolist()), *counts)
-        automaton = _automata[key]
-        numbers, seen, ids = (words.column(c).to_numpy() for c in ("number", "seen", "common"))
-        size = int(numbers.max()) + 1 if len(numbers) else 0
-        seen_of, common_of = np.zeros(size, "int64"), np.zeros(size, "int64")
-        np.maximum.at(seen_of, numbers, seen)
-        np.maximum.at(common_of, numbers, ids)
-        single, base = automaton.single(seen_of), np.log10((seen_of + 1) / (total + distinct + 1))
-        known, bases, scores = [], [], []
-        for packed in texts.column("tokens"):
-            tokens = np.frombuffer(zlib.decompress(packed.as_py()), "u1").reshape(4, -1).T.copy().view("<i4")[:, 0]
-            known.append(int((seen_of[tokens] > 0).sum()))
-            bases.append(float(base[tokens].sum()))
-            scores.append(automaton.score(common_of[tokens].tolist(), single[tokens].tolist(), min(1, len(automaton.own) - 1)))
-        return pa.table({
-            "doc_id": texts.column("doc_id"), "held_out": texts.column("held_out"), "n_tokens": texts.column("n_tokens"),
-            "n_known": pa.array(known, "int64"), "train_tokens": pa.array([total] * len(known), "int64"),
-            "base_score": pa.array(bases, "float64"), "score": pa.array(scores, "float64")})
-
-    names = spark.createDataFrame([(w, i) for w, i in common.items()], "word binary, common int")
-    in_arcs = encoded.filter("word IS NOT NULL").select("block", "number", "word").join(F.broadcast(names), "word")
-    words = counted.select("block", "number", "seen", F.lit(0).alias("common")).union(
-        in_arcs.select("block", "number", F.lit(0).cast("long"), "common"))
-    texts = encoded.filter("tokens IS NOT NULL").select("block", "doc_id", "held_out", "tokens", "n_tokens")
-    return texts.groupBy("block").cogroup(words.groupBy("block")).applyInArrow(
+    seen = np.array([0, *(r.seen for r in top)], "int64")
+    single = (seen - discount) / max(total, 1)
+    unseen = discount * distinct / total if total else 1.0  # words never seen share what the discount takes
+    single[0] = max(1 - single[1:].sum(), unseen)
+    parts = split_blocks(encoded, counted, common, (discount, unseen, float(single[0])), total, distinct)
+
+    def score(texts: pa.Table, runs: pa.Table) -> pa.Table:
+        automaton = BackoffAutomaton(runs.column("run").to_numpy(), runs.column("seen").to_numpy(), seen, single)
+        scores = [
+            rare + automaton.score(np.frombuffer(zlib.decompress(words.as_py()), "<u2").tolist(), min(1, len(top)))
+            for words, rare in zip(texts.column("words"), texts.column("rare_score").to_pylist(), strict=True)]
+        return texts.select(["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score"]).append_column(
+            "score", pa.array(scores, "float64"))
+
+    runs = parts.filter("run IS NOT NULL").select("block", "run", F.sum("n").over(Window.partitionBy("run")).alias("seen")).filter("seen > 0")
+    texts = parts.filter("words IS NOT NULL").select(
+        "block", "doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "rare_score", "words")
+    return texts.groupBy("block").cogroup(runs.groupBy("block")).applyInArrow(
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 

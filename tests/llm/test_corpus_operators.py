@@ -111,18 +111,16 @@ def test_language_model_counts_and_beats_single_words(spark):
 
 
 def test_automaton_gives_a_distribution():
-    # words 1 (the end), 2 and 3 are common; 4 words are known in all
-    seen, bits = [0, 4, 10, 8], ngrams.WORD_BITS
-    runs = {2 << bits | 3: 6, 3 << bits | 2: 5, 1 << bits | 2: 4, (2 << bits | 3) << bits | 2: 4}
-    automaton = ngrams.BackoffAutomaton(runs, seen, 24, 4, 0.5)
-    single = automaton.single(np.array([*seen, 2, 0]))
-    single = [*single[1:4], single[4], automaton.unseen]
-    for before in ([], [2], [3], [2, 3]):
-        def chance(word, alone):
-            prefix = [float(single[w - 1]) for w in before]
-            return 10 ** (automaton.score([*before, word], [*prefix, float(alone)], 1) - automaton.score(before, prefix, 1))
-
-        assert sum(chance(w, single[w - 1]) for w in (1, 2, 3)) + chance(0, single[3]) + chance(0, single[4]) == pytest.approx(1)
+    # words 1 (the end), 2 and 3 are common; 0 stands for all others
+    rng = random.Random(8)
+    texts = [np.array([*(rng.choice((0, 2, 2, 3)) for _ in range(rng.randint(0, 9))), 1]) for _ in range(30)]
+    seen = np.bincount(np.concatenate(texts))
+    single = np.append(0.0, (seen[1:] - 0.5) / seen.sum())
+    single[0] = 1 - single.sum()
+    automaton = ngrams.BackoffAutomaton(*np.unique(np.concatenate([*map(ngrams.word_runs, texts)]), return_counts=True), seen, single)
+    for before in ([], [2], [3], [0], [2, 3], [3, 3], [2, 0, 3], [3, 2, 2]):
+        chances = [10 ** (automaton.score([*before, word], 1) - automaton.score(before, 1)) for word in range(4)]
+        assert sum(chances) == pytest.approx(1)
 
 
 def test_chat_escapes_are_reversible():
