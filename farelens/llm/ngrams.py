@@ -30,7 +30,7 @@ COMMON_WORDS = (1 << WORD_BITS) - 1
 #: Weight of the next shorter context's probability beside the counts of runs of two and of three words.
 PRIORS = (1000.0, 100.0)
 #: Tokens that share one word list and one automaton.
-BLOCK_TOKENS = 1_000_000
+BLOCK_TOKENS = 3_000_000
 #: Rows of a word list that are handed to Spark at once.
 LIST_ROWS = 100_000
 ENCODED_SCHEMA = (
@@ -91,7 +91,7 @@ def encode_blocks(docs: DataFrame, id_column: str, text_column: str, held_out: C
             yield from word_list()
 
     chosen = docs.select(F.col(id_column).cast("long"), text_column, held_out)
-    return stored(chosen.mapInArrow(encode, schema), "encoded-documents")
+    return stored(chosen.mapInArrow(encode, schema), "encoded-documents", "zstd")
 
 
 def count_words(encoded: DataFrame) -> DataFrame:
@@ -100,7 +100,7 @@ def count_words(encoded: DataFrame) -> DataFrame:
     same = Window.partitionBy("word")
     first = F.col("block") == F.min("block").over(same)
     return stored(
-        words.select("block", "number", F.sum("n").over(same).alias("seen"), F.when(first, F.col("word")).alias("word")), "word-counts")
+        words.select("block", "number", F.sum("n").over(same).alias("seen"), F.when(first, F.col("word")).alias("word")), "word-counts", "zstd")
 
 
 def split_blocks(encoded: DataFrame, counted: DataFrame, common: dict[bytes, int], chances: tuple[float, float, float], total: int, distinct: int) -> DataFrame:
@@ -151,7 +151,7 @@ def split_blocks(encoded: DataFrame, counted: DataFrame, common: dict[bytes, int
     words = counted.select("block", "number", "seen", F.lit(0).alias("common")).union(
         in_runs.select("block", "number", F.lit(0).cast("long"), "common"))
     texts = encoded.filter("tokens IS NOT NULL").select("block", "doc_id", "held_out", "tokens", "n_tokens")
-    return stored(texts.groupBy("block").cogroup(words.groupBy("block")).applyInArrow(split, schema), "split-documents")
+    return stored(texts.groupBy("block").cogroup(words.groupBy("block")).applyInArrow(split, schema), "split-documents", "zstd")
 
 
 def word_runs(words: np.ndarray) -> np.ndarray:

@@ -24,14 +24,14 @@ def in_fold(id_column: str, folds: int, fold: int) -> Column:
     return F.coalesce(digest % folds == fold, F.lit(False))
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """``df`` written once under the shared checkpoint folder and read back.
 
     Later steps then read files instead of repeating the work, also after an
     executor is lost.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", compression).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
