@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farelens.operators.messages import decode_messages, keep_accepted
 from farelens.schema import MESSAGE_SCHEMA, QUOTE_SCHEMA
@@ -13,6 +14,12 @@ MESSAGES = "fare_messages"
 CSV_LINES = "fare_csv_lines"
 
 
+def add_counts(spark: SparkSession, folder: str, **counts: int) -> None:
+    """Append the row counts of one run to the table in ``folder``: ``name``, ``rows`` and ``counted_at``."""
+    rows = spark.createDataFrame([*counts.items()], "name string, rows long").coalesce(1)
+    rows.withColumn("counted_at", F.current_timestamp()).write.mode("append").parquet(folder)
+
+
 def quotes(spark: SparkSession, base_dir: str) -> DataFrame:
     """The raw quote table, read with its one declared schema."""
     return read_table(spark, base_dir, QUOTES, QUOTE_SCHEMA)

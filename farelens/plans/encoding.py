@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import logging
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
@@ -29,12 +28,11 @@ from farelens.operators.features import (
 )
 from farelens.operators.model import RecordSchemaStage
 from farelens.operators.prepare import features_usable
-from farelens.plans.common import QUOTES, accepted_messages, quotes
+from farelens.plans.common import QUOTES, accepted_messages, add_counts, quotes
 from farelens.schema import DEFAULT_SPEC, MESSAGE_RECORD_SCHEMA
 from farelens.session import scratch_path
 from farelens.sources.tables import read_table
 
-log = logging.getLogger(__name__)
 
 # Rows an encoding learns from, as SQL: price known, numbers usable.
 _FIT_ROWS = """
@@ -214,23 +212,16 @@ def one_hot_encode(spark: SparkSession, base_dir: str) -> DataFrame:
     return ranked_entries(rows, ranks, text, ["id"]).select("id", "column_name", "width", "slot")
 
 
-def numeric_assemble(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The numeric pair of each quote with usable numbers; refused rows are counted and logged.
+def numeric_assemble(spark: SparkSession, base_dir: str, counts: str | None = None) -> DataFrame:
+    """The numeric pair of each quote with usable numbers.
 
-    Null or NaN numbers are never filled: such rows are left out, and their
-    count is reported so that dropped input is visible.
+    Null or NaN numbers are never filled: such rows are left out. Their number
+    is added to the table in ``counts``, by default a new scratch folder.
     """
-    df = quotes(spark, base_dir)
-    log.info("numeric_assemble: %d rows refused for null or NaN numbers", count_unusable_numbers(spark, base_dir))
-    usable = df.where(features_usable(DEFAULT_SPEC.numeric_features()))
+    df, usable = quotes(spark, base_dir), features_usable(DEFAULT_SPEC.numeric_features())
+    add_counts(spark, counts or scratch_path(spark, "numeric-counts"), refused=df.where(~usable).count())
     assembler = VectorAssembler(inputCols=DEFAULT_SPEC.numeric_features(), outputCol=NUMERIC_VECTOR)
-    return assembler.transform(usable).select("id", vector_to_array(F.col(NUMERIC_VECTOR)).alias("numeric"))
-
-
-def count_unusable_numbers(spark: SparkSession, base_dir: str) -> int:
-    """Quotes a numeric assembler would refuse (null or NaN duration or days_left)."""
-    df = quotes(spark, base_dir)
-    return df.where(~features_usable(DEFAULT_SPEC.numeric_features())).count()
+    return assembler.transform(df.where(usable)).select("id", vector_to_array(F.col(NUMERIC_VECTOR)).alias("numeric"))
 
 
 def min_max_scale(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import bisect
-import logging
 
 from pyspark.ml.linalg import DenseVector, SparseVector
 from pyspark.ml.regression import RandomForestRegressionModel
@@ -24,13 +23,11 @@ from farelens.operators.prepare import (
     split_flag,
     validate_records,
 )
-from farelens.plans.common import accepted_messages, quotes
+from farelens.plans.common import accepted_messages, add_counts, quotes
 from farelens.plans.preparation import prepare_capped
 from farelens.schema import DEFAULT_SPEC, LABEL, FeatureSpec
 from farelens.session import scratch_path
 
-log = logging.getLogger(__name__)
-
 
 def forest_training_rows(spark: SparkSession, base_dir: str, cap: float = DEFAULT_CAP) -> DataFrame:
     """All quotes priced at most ``cap`` with usable numbers."""
@@ -120,14 +117,17 @@ def model_bundle_save_load(spark: SparkSession, base_dir: str, path: str | None
 
 def train_model(spark: SparkSession, train: DataFrame, model_path: str, seed: int = DEFAULT_SEED,
                 overwrite: bool = False) -> tuple[ModelBundle, int, int]:
-    """Fit and save a bundle; returns it with the usable and skipped row counts."""
+    """Fit and save a bundle; returns it with the usable and skipped row counts.
+
+    The counts are also added to the table ``{model_path}-counts``.
+    """
     usable = features_usable(DEFAULT_SPEC.numeric_features()) & F.col(LABEL).isNotNull() & ~F.isnan(F.col(LABEL))
     counts = train.agg(F.count(F.lit(1)).alias("total"),
                        F.sum(F.when(usable, 1).otherwise(0)).alias("usable")).first()
     total, used = int(counts["total"]), int(counts["usable"] or 0)
     bundle = train_bundle(train, DEFAULT_SPEC, seed)
     bundle.save(model_path, overwrite=overwrite)
-    log.info("train: %d rows used, %d left out for unusable numbers or label", used, total - used)
+    add_counts(spark, f"{model_path}-counts", used=used, skipped=total - used)
     return bundle, used, total - used
 
 

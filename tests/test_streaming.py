@@ -1,5 +1,6 @@
 import json
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from farelens.operators.messages import decode_messages
@@ -63,8 +64,8 @@ def test_restart_resumes_without_duplicates(spark, tmp_dir):
     try:
         run_stream(decode_stream(folder_stream(spark, landing)), FailOnce(model, f"{tmp_dir}/out"),
                    f"{tmp_dir}/cp", available_now=True)
-    except Exception:
-        pass
+    except StreamingQueryException as error:
+        assert FailOnce.failed and "stopped" in str(error)
     _land(spark, landing, 2, 3)
     scorer = StreamScorer(model, f"{tmp_dir}/out")
     run_stream(decode_stream(folder_stream(spark, landing)), scorer, f"{tmp_dir}/cp", available_now=True)
@@ -75,6 +76,9 @@ def test_restart_resumes_without_duplicates(spark, tmp_dir):
 
 def test_skip_batch_scores_all_or_nothing(spark, tmp_dir):
     _land(spark, f"{tmp_dir}/landing", 0, 3)
+    stored = spark.read.schema(MESSAGE_SCHEMA).parquet(f"{SMALL}/fare_messages.parquet")
+    good = decode_messages(stored).where("reason IS NULL AND price IS NOT NULL").select("message_id").limit(30)
+    stored.join(good, "message_id").select(*stored.columns).coalesce(1).write.parquet(f"{tmp_dir}/landing/good")
     model = _model(spark, f"{tmp_dir}/model")
     scorer = StreamScorer(model, f"{tmp_dir}/out", on_invalid=SKIP_BATCH)
     run_stream(decode_stream(folder_stream(spark, f"{tmp_dir}/landing")), scorer, f"{tmp_dir}/cp", available_now=True)
@@ -85,6 +89,7 @@ def test_skip_batch_scores_all_or_nothing(spark, tmp_dir):
         assert r.scored in (0, r.received)
         assert by_batch.get(r.batch_id, 0) == r.scored
         assert (r.status == "ok") == (r.scored == r.received > 0)
+    assert [r.received for r in status if r.status == "ok"] == [30]
 
 
 def test_json_lines_source_reads_each_line_once(spark, tmp_dir):
