@@ -1,9 +1,9 @@
 """Score texts with a backoff language model trained on the documents themselves.
 
 Words and runs of two and three words are counted over the whole corpus. Runs
-become arcs of an automaton. A state stands for the last words read; if it has
+are the arcs of an automaton. A state stands for the last words read; if it has
 no arc for the next word, its failure arc leads to a shorter context at a
-price. One pass over a text from left to right adds up its log-probability.
+price. Any word can be part of a context, however rare it is.
 """
 
 from __future__ import annotations
@@ -11,35 +11,31 @@ from __future__ import annotations
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import count, islice
+from hashlib import blake2b
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from farelens.llm.rows import documents, in_fold, most_frequent, stored
+from farelens.llm.rows import documents, in_fold, stored
 
 #: Stands for the end of a text. Words hold no white space, so none equals it.
 END = b"\n"
-#: Words that can be part of a context take 12 bits each; 0 stands for all others.
-WORD_BITS = 12
-COMMON_WORDS = (1 << WORD_BITS) - 1
+#: A run's 64-bit key is that of its beginning times this, plus the key of its last word.
+KEY_STEP = np.uint64(0x9E3779B97F4A7C15)
+#: Runs are told apart by the upper 56 bits, which take less room: of 10 billion runs, under 2,000 share them with another.
+RUN_BITS = np.uint64(0xFFFFFFFFFFFFFF00)
 #: Weight of the next shorter context's probability beside the counts of runs of two and of three words.
 PRIORS = (1000.0, 100.0)
-#: Tokens that share one word list and one automaton.
-BLOCK_TOKENS = 3_000_000
-#: Rows of a word list that are handed to Spark at once.
-LIST_ROWS = 100_000
-ENCODED_SCHEMA = (
-    "block long, doc_id long, held_out boolean, tokens binary, n_tokens long, number int, word binary, n long"
-)
-SPLIT_SCHEMA = (
-    "block long, doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, rare_score double, words binary, "
-    "run long, n long"
-)
+#: Tokens that are counted and scored together.
+BLOCK_TOKENS = 2_000_000
+BLOCK_SCHEMA = "block long, doc_id array<long>, held_out array<boolean>, sizes array<long>, tokens binary, keys binary, n_tokens long, n_learned long"
+COUNT_SCHEMA = "block long, part long, keys binary, n binary"
+SUM_SCHEMA = "block long, part long, n binary, seen long, once long, twice long"
 
 
 def text_words(text: str | None) -> list[bytes]:
@@ -47,162 +43,129 @@ def text_words(text: str | None) -> list[bytes]:
     return [*(text or "").encode().lower().split(), END]
 
 
-def encode_blocks(docs: DataFrame, id_column: str, text_column: str, held_out: Column) -> DataFrame:
-    """Documents as word numbers, and the word list that the numbers of each block refer to; stored.
+def pack(numbers: np.ndarray) -> bytes:
+    """Numbers with the lowest bytes of all first: they compress better by themselves."""
+    return zlib.compress(numbers.view("u1").reshape(-1, numbers.itemsize).T.tobytes(), 1)
 
-    A word's row has its count ``n`` in the block's documents that aren't held out.
-    """
-    schema = docs.sparkSession.createDataFrame([], ENCODED_SCHEMA).schema
+
+def unpack(packed: bytes, kind: str) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(packed), "u1").reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind)[:, 0]
+
+
+def encode_blocks(docs: DataFrame, id_column: str, text_column: str, held_out: Column) -> DataFrame:
+    """Blocks of documents, a row each: the texts as word numbers, and the 64-bit key of each number's word; stored."""
+    schema = docs.sparkSession.createDataFrame([], BLOCK_SCHEMA).schema
     arrow = to_arrow_schema(schema)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, blocks = TaskContext.get().partitionId() << 24, count()
 
-        def rows(**columns: object) -> pa.RecordBatch:
-            length = len(next(iter(columns.values())))
-            columns["block"] = np.full(length, block)
-            return pa.RecordBatch.from_arrays(
-                [pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(length, f.type) for f in arrow], schema=arrow)
+        def block() -> pa.RecordBatch:
+            sizes = [len(t) for t in tokens]
+            keys = np.frombuffer(b"".join(blake2b(w, digest_size=8).digest() for w in numbers), "<u8")
+            row = (part + next(blocks), ids, held, sizes, pack(np.concatenate(tokens)), pack(keys), sum(sizes),
+                   sum(n for n, h in zip(sizes, held, strict=True) if not h))
+            return pa.RecordBatch.from_arrays([pa.array([x], f.type) for x, f in zip(row, arrow, strict=True)], schema=arrow)
 
-        def word_list() -> Iterator[pa.RecordBatch]:
-            n = np.bincount(np.concatenate([np.zeros(0, "<i4"), *learned]), minlength=len(numbers))
-            words = iter(numbers)
-            for at in range(0, len(numbers), LIST_ROWS):
-                some = [*islice(words, LIST_ROWS)]
-                yield rows(word=some, number=np.arange(at, at + len(some), dtype="int32"), n=n[at : at + len(some)])
+        def fresh() -> tuple[defaultdict[bytes, int], list, list, list[np.ndarray], int]:
+            return defaultdict(count().__next__), [], [], [], 0
 
-        def fresh() -> tuple[int, defaultdict[bytes, int], list[np.ndarray], int]:
-            return part + next(blocks), defaultdict(count().__next__), [], 0
-
-        block, numbers, learned, size = fresh()
+        numbers, ids, held, tokens, size = fresh()
         for batch in batches:
-            for docs_part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
-                ids, texts, held = (c.to_pylist() for c in docs_part.columns)
-                found = [np.fromiter(map(numbers.__getitem__, text_words(t)), "<i4") for t in texts]
-                learned += [f for f, h in zip(found, held, strict=True) if not h]
-                size += sum(map(len, found))
-                # the lowest bytes of all numbers first: they compress better by themselves
-                packed = [zlib.compress(f.view("u1").reshape(-1, 4).T.tobytes(), 1) for f in found]
-                yield rows(doc_id=ids, held_out=held, tokens=packed, n_tokens=list(map(len, found)))
+            for doc_id, text, out in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                ids.append(doc_id)
+                held.append(out)
+                tokens.append(np.fromiter(map(numbers.__getitem__, text_words(text)), "<i4"))
+                size += len(tokens[-1])
                 if size >= BLOCK_TOKENS:
-                    yield from word_list()
-                    block, numbers, learned, size = fresh()
+                    yield block()
+                    numbers, ids, held, tokens, size = fresh()
         if size:
-            yield from word_list()
+            yield block()
 
     chosen = docs.select(F.col(id_column).cast("long"), text_column, held_out)
-    return stored(chosen.mapInArrow(encode, schema), "encoded-documents", "zstd")
+    return stored(chosen.mapInArrow(encode, schema), "encoded-documents")
+
 
+def word_runs(keys: np.ndarray, end: np.uint64) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of the runs of two and of three words that end at each word of some texts, and where those of three end.
 
-def count_words(encoded: DataFrame) -> DataFrame:
-    """The corpus count of each word of each block; one row of each word also has the ``word`` itself. Stored."""
-    words = encoded.filter("word IS NOT NULL").select("block", "number", "word", "n")
-    same = Window.partitionBy("word")
-    first = F.col("block") == F.min("block").over(same)
-    return stored(
-        words.select("block", "number", F.sum("n").over(same).alias("seen"), F.when(first, F.col("word")).alias("word")), "word-counts", "zstd")
+    ``end`` is the key of ``END``. A text starts after an END, and no run
+    reaches over one.
+    """
+    before = np.append(end, keys[:-1])
+    two = before * KEY_STEP + keys
+    inner = np.flatnonzero(before != end)
+    return two, two[inner - 1] * KEY_STEP + keys[inner], inner
+
+
+class TextBlock:
+    """The texts of a block as one row of words."""
+
+    def __init__(self, row: dict):
+        self.tokens, self.keys, self.sizes = unpack(row["tokens"], "<i4"), unpack(row["keys"], "<u8"), np.array(row["sizes"])
+        self.learned = np.repeat(~np.array(row["held_out"], bool), self.sizes)
 
+    def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The keys of the distinct words in order, the place of each word among them, and whether it is learned from."""
+        found, at = np.unique(self.keys, return_inverse=True)
+        return found, at[self.tokens], self.learned
 
-def split_blocks(encoded: DataFrame, counted: DataFrame, common: dict[bytes, int], chances: tuple[float, float, float], total: int, distinct: int) -> DataFrame:
-    """Texts as numbers of common words, and the runs of two and three words in each block; stored.
+    def runs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The same for all runs of two words, then those of three."""
+        two, three, self.inner = word_runs(self.keys[self.tokens], self.keys[self.tokens[-1]])
+        keys = np.concatenate([two, three]) & RUN_BITS
+        del two, three
+        found, at = np.unique(keys, return_inverse=True)
+        return found, at, np.concatenate([self.learned, self.learned[self.inner]])
 
-    A text's row also has what doesn't depend on context: ``n_known``,
-    ``base_score`` and ``rare_score``, the log-probability of its other words
-    among all others. A run's row has its count ``n`` in the block's documents
-    that aren't held out.
+
+def corpus_counts(blocks: DataFrame, kind: str, parts: int) -> DataFrame:
+    """How often the corpus has each of the ``words`` or ``runs`` of each block, in the order of their keys.
+
+    The keys are cut into ``parts`` ranges. Each is added up by itself over all
+    blocks, so no task needs all keys. One row of each range also tells how many
+    keys were ``seen`` at all, ``once`` and ``twice``.
     """
-    discount, unseen, others = chances
-    schema = encoded.sparkSession.createDataFrame([], SPLIT_SCHEMA).schema
+    bounds = np.array([(k << 64) // parts for k in range(1, parts)], "uint64")
+    schema = blocks.sparkSession.createDataFrame([], COUNT_SCHEMA).schema
     arrow = to_arrow_schema(schema)
 
-    def rows(**columns: object) -> pa.Table:
-        length = len(next(iter(columns.values())))
-        return pa.Table.from_arrays(
-            [pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(length, f.type) for f in arrow], schema=arrow)
-
-    def split(texts: pa.Table, words: pa.Table) -> pa.Table:
-        numbers, seen, ids = (words.column(c).to_numpy() for c in ("number", "seen", "common"))
-        size = int(numbers.max()) + 1 if len(numbers) else 0
-        seen_of, common_of = np.zeros(size, "int64"), np.zeros(size, "int64")
-        np.maximum.at(seen_of, numbers, seen)
-        np.maximum.at(common_of, numbers, ids)
-        base = np.log10((seen_of + 1) / (total + distinct + 1))
-        alone = np.where(seen_of > 0, np.maximum(seen_of - discount, 1e-9) / max(total, 1), unseen)
-        rare = np.where(common_of > 0, 0.0, np.log10(alone / others))
-        known, bases, rares, packed, runs, learned = [], [], [], [], [], []
-        for text, held_out in zip(texts.column("tokens"), texts.column("held_out").to_pylist(), strict=True):
-            tokens = np.frombuffer(zlib.decompress(text.as_py()), "u1").reshape(4, -1).T.copy().view("<i4")[:, 0]
-            known.append(int((seen_of[tokens] > 0).sum()))
-            bases.append(float(base[tokens].sum()))
-            rares.append(float(rare[tokens].sum()))
-            packed.append(zlib.compress(common_of[tokens].astype("<u2").tobytes(), 1))
-            runs.append(word_runs(common_of[tokens]))
-            learned.append(np.full(len(runs[-1]), not held_out))
-        found, at = np.unique(np.concatenate([np.zeros(0, "int64"), *runs]), return_inverse=True)
-        counts = np.bincount(at, np.concatenate([np.zeros(0, bool), *learned]), len(found)).astype("int64")
-        block = texts.column("block")[0].as_py() if len(texts) else 0
-        return pa.concat_tables([
-            rows(block=[block] * len(known), doc_id=texts.column("doc_id").combine_chunks(), held_out=texts.column("held_out").combine_chunks(),
-                 n_tokens=texts.column("n_tokens").combine_chunks(), n_known=known, base_score=bases, rare_score=rares, words=packed),
-            rows(block=np.full(len(found), block), run=found, n=counts)])
-
-    names = encoded.sparkSession.createDataFrame([*common.items()], "word binary, common int")
-    in_runs = encoded.filter("word IS NOT NULL").select("block", "number", "word").join(F.broadcast(names), "word")
-    words = counted.select("block", "number", "seen", F.lit(0).alias("common")).union(
-        in_runs.select("block", "number", F.lit(0).cast("long"), "common"))
-    texts = encoded.filter("tokens IS NOT NULL").select("block", "doc_id", "held_out", "tokens", "n_tokens")
-    return stored(texts.groupBy("block").cogroup(words.groupBy("block")).applyInArrow(split, schema), "split-documents", "zstd")
-
-
-def word_runs(words: np.ndarray) -> np.ndarray:
-    """Each run of two or three words of a text as one number; only its last word may be other than common."""
-    words = np.append(1, words).astype("int64")  # a text starts after an END
-    two = np.where(words[:-1] > 0, words[:-1] << WORD_BITS | words[1:], 0)
-    three = np.where((two[:-1] > 0) & (words[1:-1] > 0), two[:-1] << WORD_BITS | words[2:], 0)
-    return np.concatenate([two[two > 0], three[three > 0]])
-
-
-class BackoffAutomaton:
-    """States for contexts of up to two common words; a context's number is its state.
-
-    ``runs`` has the count of each run that can occur in the texts to score,
-    ``seen`` and ``single`` the count and the probability of each common word;
-    number 0 stands for all other words. A count is smoothed with the
-    probability in the next shorter context, as if that had been seen
-    ``PRIORS`` times. All probabilities after a context add up to 1.
+    def count_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (batch.slice(i, 1).to_pylist()[0] for batch in batches for i in range(batch.num_rows)):
+            found, at, learned = getattr(TextBlock(row), kind)()
+            n = np.bincount(at, learned, len(found)).astype("int64")
+            cuts = np.searchsorted(found, bounds)
+            keys = [pack(np.diff(k, prepend=np.uint64(0))) for k in np.split(found, cuts)]
+            columns = [row["block"]] * parts, range(parts), keys, [pack(x) for x in np.split(n, cuts)]
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, arrow, strict=True)], schema=arrow)
+
+    def add_up(counted: pa.Table) -> pa.Table:
+        keys = [np.cumsum(unpack(k, "<u8"), dtype="uint64") for k in counted.column("keys").to_pylist()]
+        _, at = np.unique(np.concatenate(keys), return_inverse=True)
+        n = np.bincount(at, np.concatenate([unpack(x, "<i8") for x in counted.column("n").to_pylist()])).astype("int64")
+        sums = np.split(n[at], np.cumsum([len(k) for k in keys])[:-1])
+        rest = [0] * (len(sums) - 1)
+        return pa.table({
+            "block": counted.column("block"), "part": counted.column("part"), "n": pa.array(map(pack, sums), "binary"),
+            **{name: pa.array([int(x.sum()), *rest], "int64") for name, x in (("seen", n > 0), ("once", n == 1), ("twice", n == 2))}})
+
+    return blocks.select("block", "held_out", "sizes", "tokens", "keys").mapInArrow(count_keys, schema).groupBy("part").applyInArrow(add_up, SUM_SCHEMA)
+
+
+def follow_arcs(single: np.ndarray, seen: np.ndarray, pairs: np.ndarray, triples: np.ndarray, inner: np.ndarray) -> np.ndarray:
+    """The log-probability of each word of some texts in the state that the words before it lead to.
+
+    ``single`` has each word's probability without context, ``seen`` the count
+    of the word before it, ``pairs`` and ``triples`` those of the runs that end
+    with it, the latter at the places ``inner`` only. An arc's count is smoothed
+    with the probability in the next shorter context, as if that had been seen
+    ``PRIORS`` times. Without an arc, the failure arc costs the share that the
+    shorter context has. All probabilities after a context add up to 1.
     """
-
-    def __init__(self, runs: np.ndarray, counts: np.ndarray, seen: np.ndarray, single: np.ndarray):
-        order = np.argsort(runs)
-        runs, counts = runs[order], counts[order]
-        longer = np.searchsorted(runs, 1 << 2 * WORD_BITS)
-        pairs, pair_counts, triples = runs[:longer], counts[:longer], runs[longer:]
-        chance = (pair_counts + PRIORS[0] * single[pairs & COMMON_WORDS]) / (seen[pairs >> WORD_BITS] + PRIORS[0])
-        # a block that has a run also has the shorter runs in it
-        before = pair_counts[np.searchsorted(pairs, triples >> WORD_BITS)]
-        shorter = chance[np.searchsorted(pairs, triples & ((1 << 2 * WORD_BITS) - 1))]
-        chance = np.append(chance, (counts[longer:] + PRIORS[1] * shorter) / (before + PRIORS[1]))
-        self.arcs = dict(zip(runs.tolist(), np.log10(chance).tolist(), strict=True))
-        self.price = dict(enumerate(np.log10(PRIORS[0] / (seen + PRIORS[0])).tolist()))
-        self.price.update(zip(pairs.tolist(), np.log10(PRIORS[1] / (pair_counts + PRIORS[1])).tolist(), strict=True))
-        self.single = np.log10(single).tolist()
-
-    def score(self, words: list[int], state: int) -> float:
-        """Log-probability of a text's words, read from ``state`` on."""
-        arcs, price, score = self.arcs.get, self.price, 0.0
-        for word in words:
-            while state:
-                arc = arcs(state << WORD_BITS | word)
-                if arc is not None:
-                    score += arc
-                    state = (state & COMMON_WORDS) << WORD_BITS | word if word else 0
-                    break
-                score += price[state]  # the failure arc, to the context without its first word
-                state = state & COMMON_WORDS if state > COMMON_WORDS else 0
-            else:
-                score += self.single[word]
-                state = word
-        return score
+    chance = (pairs + PRIORS[0] * single) / (seen + PRIORS[0])
+    chance[inner] = (triples + PRIORS[1] * chance[inner]) / (pairs[inner - 1] + PRIORS[1])
+    return np.log10(chance)
 
 
 def score_documents(docs: DataFrame, held_out: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -215,36 +178,38 @@ def score_documents(docs: DataFrame, held_out: Column, id_column: str = "doc_id"
     is known and both scores are 0.
 
     Runs of words are counted over the whole corpus. Each block of texts then
-    gets an automaton of the runs that it holds, so the model grows with the
+    gets the counts of the runs that it holds, so the model grows with the
     corpus and no task needs all of it.
     """
-    encoded = encode_blocks(docs, id_column, text_column, held_out)
-    counted = count_words(encoded)
-    corpus = counted.filter("word IS NOT NULL AND seen > 0")
-    total, distinct, once, twice = corpus.agg(
-        F.coalesce(F.sum("seen"), F.lit(0)), F.count("*"), F.count_if(F.col("seen") == 1), F.count_if(F.col("seen") == 2)).first()
+    blocks = encode_blocks(docs, id_column, text_column, held_out)
+    size, total = blocks.agg(F.coalesce(F.sum("n_tokens"), F.lit(0)), F.coalesce(F.sum("n_learned"), F.lit(0))).first()
+    parts = 1 + 2 * size // BLOCK_TOKENS
+    words = stored(corpus_counts(blocks, "words", parts), "word-counts")
+    distinct, once, twice = words.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("seen", "once", "twice"))).first()
     discount = min(0.9, max(0.1, once / (once + 2 * twice))) if once else 0.5
-    top = corpus.filter(F.col("word") == END).union(most_frequent(corpus.filter(F.col("word") != END), COMMON_WORDS - 1, "seen"))
-    top = sorted(top.select("word", "seen").collect(), key=lambda r: (r.word != END, -r.seen, r.word))
-    common = {bytes(r.word): i for i, r in enumerate(top, 1)}  # END, if any text was learned from, has number 1
-    seen = np.array([0, *(r.seen for r in top)], "int64")
-    single = (seen - discount) / max(total, 1)
     unseen = discount * distinct / total if total else 1.0  # words never seen share what the discount takes
-    single[0] = max(1 - single[1:].sum(), unseen)
-    parts = split_blocks(encoded, counted, common, (discount, unseen, float(single[0])), total, distinct)
-
-    def score(texts: pa.Table, runs: pa.Table) -> pa.Table:
-        automaton = BackoffAutomaton(runs.column("run").to_numpy(), runs.column("seen").to_numpy(), seen, single)
-        scores = [
-            rare + automaton.score(np.frombuffer(zlib.decompress(words.as_py()), "<u2").tolist(), min(1, len(top)))
-            for words, rare in zip(texts.column("words"), texts.column("rare_score").to_pylist(), strict=True)]
-        return texts.select(["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score"]).append_column(
-            "score", pa.array(scores, "float64"))
-
-    runs = parts.filter("run IS NOT NULL").select("block", "run", F.sum("n").over(Window.partitionBy("run")).alias("seen")).filter("seen > 0")
-    texts = parts.filter("words IS NOT NULL").select(
-        "block", "doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "rare_score", "words")
-    return texts.groupBy("block").cogroup(runs.groupBy("block")).applyInArrow(
+
+    def score(texts: pa.Table, counts: pa.Table) -> pa.Table:
+        row = texts.to_pylist()[0]
+        block, counts = TextBlock(row), counts.sort_by("part").to_pylist()
+
+        def corpus_count(kind: str) -> np.ndarray:
+            _, at, _ = getattr(block, kind)()
+            return np.concatenate([unpack(c["n"], "<i8") for c in counts if c["kind"] == kind])[at]
+
+        seen, runs = corpus_count("words"), corpus_count("runs")
+        single = np.where(seen > 0, (seen - discount) / max(total, 1), unseen)
+        before = np.append(seen[-1], seen[:-1])  # the last word is an END
+        starts = np.cumsum(block.sizes) - block.sizes
+        sums = [np.add.reduceat(x, starts) for x in (
+            (seen > 0).astype("int64"), np.log10((seen + 1) / (total + distinct + 1)),
+            follow_arcs(single, before, runs[: len(seen)], runs[len(seen) :], block.inner))]
+        return pa.table({
+            "doc_id": pa.array(row["doc_id"], "int64"), "held_out": pa.array(row["held_out"], "bool"), "n_tokens": block.sizes, "n_known": sums[0],
+            "train_tokens": np.full(len(starts), total, "int64"), "base_score": sums[1], "score": sums[2]})
+
+    counts = words.withColumn("kind", F.lit("words")).union(corpus_counts(blocks, "runs", parts).withColumn("kind", F.lit("runs")))
+    return blocks.groupBy("block").cogroup(counts.select("block", "part", "kind", "n").groupBy("block")).applyInArrow(
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 

@@ -111,18 +111,41 @@ def test_language_model_counts_and_beats_single_words(spark):
 
 
 def test_automaton_gives_a_distribution():
-    # words 1 (the end), 2 and 3 are common; 0 stands for all others
+    # word 0 is never seen, 1 is the end of a text
     rng = random.Random(8)
-    texts = [np.array([*(rng.choice((0, 2, 2, 3)) for _ in range(rng.randint(0, 9))), 1]) for _ in range(30)]
-    seen = np.bincount(np.concatenate(texts))
-    single = np.append(0.0, (seen[1:] - 0.5) / seen.sum())
-    single[0] = 1 - single.sum()
-    automaton = ngrams.BackoffAutomaton(*np.unique(np.concatenate([*map(ngrams.word_runs, texts)]), return_counts=True), seen, single)
-    for before in ([], [2], [3], [0], [2, 3], [3, 3], [2, 0, 3], [3, 2, 2]):
-        chances = [10 ** (automaton.score([*before, word], 1) - automaton.score(before, 1)) for word in range(4)]
+    texts = [[*(rng.choice((2, 3, 3, 4)) for _ in range(rng.randint(0, 9))), 1] for _ in range(30)]
+    seen = np.bincount(np.concatenate(texts), minlength=5)
+    single = np.where(seen > 0, (seen - 0.5) / seen.sum(), 0.5 * 4 / seen.sum())
+    keys = np.array([rng.getrandbits(64) for _ in range(5)], "uint64")
+    counts = Counter(run for t in texts for runs in ngrams.word_runs(keys[t], keys[1])[:2] for run in runs.tolist())
+    for before in ([], [2], [3], [0], [2, 3], [3, 3], [2, 0, 3], [3, 2, 2], [4, 3, 1], [4, 3, 1, 2]):
+        chances = []
+        for word in range(5):
+            text = np.array([*before, word])
+            pairs, triples, inner = ngrams.word_runs(keys[text], keys[1])
+            pairs, triples = (np.array([counts[run] for run in runs.tolist()]) for runs in (pairs, triples))
+            chances.append(10 ** ngrams.follow_arcs(single[text], seen[np.append(1, text[:-1])], pairs, triples, inner)[-1])
         assert sum(chances) == pytest.approx(1)
 
 
+def test_language_model_uses_rare_words_as_context(spark, monkeypatch):
+    # 5,000 words in pairs: each first word is always followed by its own second word
+    monkeypatch.setattr(ngrams, "BLOCK_TOKENS", 3_000)
+    texts = [" ".join(f"a{i} b{i}" for i in range(k, k + 50)) for k in range(0, 5_000, 50)] * 3
+    rows = [*enumerate(texts), (1000, "a7 b7"), (1001, "a7 b8"), (1002, "a4990 b4990"), (1003, "a4990 b4991")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(2)
+    got = {r.doc_id: r for r in ngrams.score_documents(docs, (F.col("doc_id") >= 1000).alias("held_out")).collect()}
+    total, distinct = sum(len(t.split()) + 1 for t in texts), 10_001
+    single = (3 - 0.5) / total  # no word is seen once, so 0.5 is taken from each count
+    assert got[0].train_tokens == total and got[0].base_score < got[0].score
+    for known, other in ((1000, 1001), (1002, 1003)):
+        assert got[known].base_score == got[other].base_score == pytest.approx(
+            2 * math.log10(4 / (total + distinct + 1)) + math.log10((len(texts) + 1) / (total + distinct + 1)))
+        # the pair was seen three times, but never before the end of a text
+        arc, failure = 1 + 3 / (ngrams.PRIORS[0] * single), 1 + 3 / ngrams.PRIORS[1]
+        assert got[known].score - got[other].score == pytest.approx(math.log10(arc / failure))
+
+
 def test_chat_escapes_are_reversible():
     rng = random.Random(6)
     parts = ["<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>", "\\", "<", "[", "s>", "\n", "a"]
