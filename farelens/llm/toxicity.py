@@ -33,8 +33,9 @@ SWAPS = {term: terms[(i + 1) % len(terms)] for terms in IDENTITY_TERMS for i, te
 #: Labelled documents learned from at most, about; and features kept, those most tied to the label first.
 TRAINING_DOCUMENTS = 20_000
 MAX_FEATURES = 20_000
-#: Least log-likelihood ratio of a feature; chance alone gives one in ten million features as much.
-EVIDENCE = 28.0
+#: Least log-likelihood ratio of a feature. It is low, because few labelled texts can share the insults of a language; the
+#: weight penalty handles features that are there by chance.
+EVIDENCE = 3.0
 STEMS = (4, 5, 6)
 SWAP_PENALTY = 1.0
 WEIGHT_PENALTY = 1e-5

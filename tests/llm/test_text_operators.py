@@ -145,6 +145,15 @@ def test_toxicity_of_held_out_documents(spark):
     assert sum((r.score >= 0.5) == (r.toxic == 1) for r in rows) >= 0.9 * len(rows)
 
 
+def test_toxicity_is_learned_in_every_language(spark):
+    docs, labels = _documents(spark, "documents"), _documents(spark, "labels")
+    scored = toxicity.score_toxicity(docs, *toxicity.train_toxicity(docs, labels)).select("document.doc_id", "document.lang", "score")
+    rows = scored.join(labels, "doc_id").collect()
+    found = {lang: [r.score >= 0.5 for r in rows if r.toxic and r.lang == lang] for lang in ("en", "de", "fr", "es")}
+    assert all(hits and sum(hits) >= 0.9 * len(hits) for hits in found.values())
+    assert not any(r.score >= 0.5 for r in rows if not r.toxic)
+
+
 def test_quality_measures():
     text = "one two three # one\n\n  \n same line\n same line\none two three <b>"
     words = text.encode().split()
