@@ -13,8 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Longer lines are cut after sentences.
-LINE_CHARS = 500
 #: Cells in each third of the table that serves as the fingerprint.
 WIDTH = 4
 #: Digests that one of the larger tables is made for at least.
@@ -62,9 +60,8 @@ def _peeled(table: str, width: str, salt: int) -> str:
 
 
 def paragraph_digests(text: Column | str) -> Column:
-    """A 40-bit digest of each line, or of each sentence of a long line; a null text counts as empty."""
-    lines = F.split(F.coalesce(text, F.lit("")), "\n", -1)
-    pieces = F.flatten(F.transform(lines, lambda x: F.when(F.length(x) > LINE_CHARS, F.split(x, "(?<=[.!?]) ", -1)).otherwise(F.array(x))))
+    """A 40-bit digest of each sentence and of each line without one, so that other line breaks don't matter; a null text counts as empty."""
+    pieces = F.split(F.coalesce(text, F.lit("")), r"\n|(?<=[.!?]) ", -1)
     return F.transform(pieces, lambda x: F.xxhash64(x).bitwiseAND(F.lit(DIGEST_BITS)))
 
 

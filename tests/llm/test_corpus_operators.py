@@ -91,6 +91,14 @@ def test_likeness_counts_shared_paragraphs(spark, size):
     assert _likeness(spark, "\n".join(one), "\n".join(one)) == 1
 
 
+def test_likeness_finds_sentences_in_lines_of_any_length(spark):
+    first, second = ([f"This is sentence {i} of a longer text." for i in range(k, k + 8)] for k in (0, 8))
+    whole = " ".join(first + second)
+    assert len(whole) > 500 > len(" ".join(first))
+    assert _likeness(spark, whole, " ".join(first)) == pytest.approx(8 / 16)
+    assert _likeness(spark, whole, " ".join(first) + "\n" + " ".join(second)) == 1
+
+
 def test_language_model_counts_and_beats_single_words(spark):
     rng = random.Random(4)
     texts = [" ".join(rng.choice(("The cat", "a dog", "one bird")) + " sat on mats" for _ in range(6)) for _ in range(60)]
