@@ -29,8 +29,6 @@ WHITE_SPACE = " \t\n\v\f\r"
 TRAINING_DOCUMENTS = 4_000
 BUCKETS = 1 << 18
 GRAMS = (1, 2, 3)
-#: Letters of a word that give n-grams; the hash of the whole word covers the rest.
-GRAM_LETTERS = 40
 STEPS = 300
 CACHED_WORDS = 400_000
 RULE_COLUMNS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
@@ -62,7 +60,7 @@ def text_measures(text: str, words: list[bytes]) -> tuple[int, int, int, int, in
 
 def word_buckets(word: bytes) -> list[int]:
     """Buckets of the word and of its character n-grams, the word's ends marked."""
-    letters = f"\x02{word.decode()[:GRAM_LETTERS]}\x03"
+    letters = f"\x02{word.decode()}\x03"
     grams = (letters[i : i + n] for n in GRAMS for i in range(len(letters) - n + 1))
     return [zlib.crc32(word, 1) % BUCKETS, *(zlib.crc32(g.encode()) % BUCKETS for g in grams)]
 

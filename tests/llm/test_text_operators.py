@@ -163,6 +163,10 @@ def test_quality_measures():
     assert quality.text_measures("", []) == (0, 0, 0, 0, 0)
 
 
+def test_quality_reads_long_words_to_their_end():
+    assert zlib.crc32(b"xyz") % quality.BUCKETS in quality.word_buckets(b"a" * 60 + b"xyz" + b"a" * 60)
+
+
 def test_quality_learns_from_labels_and_takes_odd_rows(spark, odd):
     docs, labels = _documents(spark, "documents"), _documents(spark, "labels")
     theta = quality.train_quality(docs, labels.filter(~in_fold("doc_id", 5, 0)))
