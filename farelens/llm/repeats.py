@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import cache
-from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +29,7 @@ LANDMARK = 96
 SHALLOW = 32
 #: Suffixes that one task sorts, about.
 TASK_SUFFIXES = 1_000_000
-#: Edges with the same landmark that one task sorts; windows of larger crowds are told apart by hashes, which can be dealt out.
+#: Edges with the same landmark that one task sorts; larger crowds are cut up first.
 CROWD = 1_000
 #: Bytes that are hashed at once; they fit into a processor's cache.
 PIECE = 1 << 16
@@ -197,7 +196,7 @@ def find_runs(texts: DataFrame, length: int, landmark: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([np.array(keys)[text], rest[0], rest[1], rest[2].astype("i4"), rest[3].astype("i4")],
                                                  ["text", "landmark", "whole", "start", "windows"])
 
-    return texts.select("text", F.encode("body", "UTF-8")).mapInArrow(run, RUN_SCHEMA)
+    return texts.select("text", "body").mapInArrow(run, RUN_SCHEMA)
 
 
 def _pieces(rows: Iterable[tuple[int, bytes]], size: int = 1 << 20) -> Iterator[list[tuple[int, bytes]]]:
@@ -214,8 +213,8 @@ def _pieces(rows: Iterable[tuple[int, bytes]], size: int = 1 << 20) -> Iterator[
 
 
 def cut_edges(texts: DataFrame, edges: DataFrame, length: int) -> DataFrame:
-    """``edges`` with their ``bytes``. A text that is there many times is cut once in each task."""
-    by_text = edges.groupBy("text").agg(F.collect_list(F.struct("landmark", "start", "windows", "crowded")).alias("edges"))
+    """``edges`` with their ``bytes`` and a number of their own, stored. A text that is there many times is cut once in each task."""
+    by_text = stored(edges.groupBy("text").agg(F.collect_list(F.struct("landmark", "start", "windows", "crowded")).alias("edges")), "places-of-edges")
     schema = edges.sparkSession.createDataFrame([], EDGE_SCHEMA).schema
     arrow = to_arrow_schema(schema)
 
@@ -229,7 +228,8 @@ def cut_edges(texts: DataFrame, edges: DataFrame, length: int) -> DataFrame:
                     rows += [e | {"text": text, "bytes": body[e["start"] : e["start"] + e["windows"] + length - 1]} for e in found]
             yield pa.RecordBatch.from_pylist(rows, arrow)
 
-    return texts.join(by_text, "text").select("text", F.encode("body", "UTF-8").alias("body"), "edges").mapInArrow(cut, schema)
+    cut_out = texts.join(by_text, "text").select("text", "body", "edges").mapInArrow(cut, schema)
+    return stored(cut_out.withColumn("edge", F.monotonically_increasing_id()), "edges-of-repeats")
 
 
 def sort_edges(edges: DataFrame, length: int, tasks: int) -> DataFrame:
@@ -242,43 +242,38 @@ def sort_edges(edges: DataFrame, length: int, tasks: int) -> DataFrame:
         sizes = np.array([len(b) for b in body])
         edge = np.repeat(np.arange(len(body)), windows)
         inner = np.arange(len(edge)) - np.repeat(np.cumsum(windows) - windows, windows)
-        starts = np.repeat(np.cumsum(sizes) - sizes, windows) + inner
-        same = equal_windows(b"".join(body), starts, length)
+        same = equal_windows(b"".join(body), np.repeat(np.cumsum(sizes) - sizes, windows) + inner, length)
         found = np.concatenate([np.zeros(0, "int64"), *same])
         return pa.table({"text": text[edge[found]], "start": pa.array(start[edge[found]] + inner[found], "int32"), "windows": np.ones(len(found), "int32")})
 
     return edges.groupBy(F.pmod(F.xxhash64("landmark"), F.lit(tasks))).applyInArrow(sort, SPAN_SCHEMA)
 
 
-def hash_edges(edges: DataFrame, length: int) -> DataFrame:
-    """The same as ``sort_edges`` by 128-bit hashes of all windows, for crowds that are too large for a task."""
-
-    def windows(batch: pa.RecordBatch) -> Iterator[dict]:
-        for row in batch.to_pylist():
-            own = [blake2b(row["bytes"][k : k + length], digest_size=16).digest() for k in range(row["windows"])]
-            yield {"text": [row["text"]] * len(own), "start": range(row["start"], row["start"] + len(own)), "window": own}
-
-    found = map_batches(edges.select("text", "start", "windows", "bytes"), windows, "text long, start int, window binary").distinct()
-    repeated = found.groupBy("window").agg(F.count("*").alias("n")).filter("n > 1")
-    return found.join(repeated, "window", "left_semi").select("text", "start", F.lit(1).alias("windows"))
-
-
 def repeated_windows(texts: DataFrame, length: int, landmark: int, crowd: int) -> DataFrame:
     """Runs of windows that stand elsewhere as well: ``text``, ``start`` and ``windows``, stored.
 
-    ``texts`` has each text's key as ``text`` and the text as ``body``.
+    ``texts`` has each text's key as ``text`` and its bytes as ``body``. If over
+    ``crowd`` different edges share a landmark, no task sorts them together.
+    They are cut into shorter runs by longer landmarks, which fewer of them
+    share. A landmark as long as a window leaves nothing to sort.
     """
     runs = find_runs(texts, length, landmark)
-    shared = runs.groupBy("landmark").agg(F.count("*").alias("n")).filter("n > 1").drop("n")
-    runs = stored(runs.join(shared, "landmark", "left_semi"), "shared-landmarks")
+    shared = stored(runs.groupBy("landmark").agg(F.count("*").alias("n")).filter("n > 1").drop("n"), "shared-landmarks")
+    runs = stored(runs.join(shared, "landmark", "left_semi"), "runs-with-shared-landmarks")
     kinds = stored(runs.groupBy("landmark", "whole").agg(F.count("*").alias("n"), F.min(F.struct("text", "start", "windows")).alias("one")), "kinds-of-runs")
-    copied = runs.join(kinds.filter("n > 1"), ["landmark", "whole"], "left_semi").select("text", "start", "windows")
-    mixed_up = kinds.groupBy("landmark").agg(F.count("*").alias("kinds")).filter("kinds > 1")
-    edges = kinds.join(mixed_up, "landmark").select("landmark", "one.*", (F.col("kinds") > crowd).alias("crowded"))
-    edges = stored(cut_edges(texts, edges, length), "edges-of-repeats")
-    suffixes = edges.agg(F.coalesce(F.sum("windows"), F.lit(0))).first()[0]
-    sorted_out = sort_edges(edges.filter("NOT crowded"), length, 1 + suffixes // TASK_SUFFIXES)
-    return stored(copied.union(sorted_out).union(hash_edges(edges.filter("crowded"), length)).distinct(), "repeated-windows")
+    found = runs.join(kinds.filter("n > 1"), ["landmark", "whole"], "left_semi").select("text", "start", "windows")
+    if landmark < length:
+        several = stored(kinds.groupBy("landmark").agg(F.count("*").alias("kinds")).filter("kinds > 1"), "landmarks-of-edges")
+        edges = kinds.join(several, "landmark").select("landmark", "one.*", (F.col("kinds") > crowd).alias("crowded"))
+        edges = cut_edges(texts, edges, length)
+        suffixes, crowded = edges.agg(F.coalesce(F.sum("windows"), F.lit(0)), F.coalesce(F.bool_or("crowded"), F.lit(False))).first()
+        found = found.union(sort_edges(edges.filter("NOT crowded"), length, 1 + suffixes // TASK_SUFFIXES))
+        if crowded:
+            parts = edges.filter("crowded").dropDuplicates(["text", "start"])
+            inner = repeated_windows(parts.select(F.col("edge").alias("text"), F.col("bytes").alias("body")), length, (landmark + length + 1) // 2, crowd)
+            places = edges.select("edge", F.col("text").alias("whole_text"), F.col("start").alias("offset"))
+            found = found.union(inner.join(places, inner["text"] == places["edge"]).select("whole_text", F.col("start") + F.col("offset"), "windows"))
+    return stored(found.distinct(), "repeated-windows")
 
 
 def remove_repeats(
@@ -291,10 +286,11 @@ def remove_repeats(
     removed ``spans`` (start and end in bytes, joined where they touch) and the
     ``kept`` bytes, which can end inside a character. Null texts are empty.
     """
-    texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.coalesce(text_column, F.lit("")).alias("body"))
-    texts = texts.withColumn("text", F.xxhash64("body", F.octet_length("body")))
+    body = F.encode(F.coalesce(text_column, F.lit("")), "UTF-8")
+    texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), body.alias("body"))
+    texts = texts.withColumn("text", F.xxhash64("body", F.length("body")))
     found = repeated_windows(texts.select("text", "body"), length, landmark, crowd)
-    found = found.groupBy("text").agg(F.collect_list(F.struct("start", "windows")).alias("found"))
+    found = stored(found.groupBy("text").agg(F.collect_list(F.struct("start", "windows")).alias("found")), "windows-by-text")
 
     def remove(batch: pa.RecordBatch) -> Iterator[dict]:
         rows = []
@@ -306,7 +302,7 @@ def remove_repeats(
         if rows:
             yield dict(zip(("doc_id", "n_bytes", "spans", "kept"), zip(*rows, strict=True), strict=True))
 
-    joined = texts.join(found, "text", "left").select("doc_id", F.encode("body", "UTF-8").alias("body"), "found")
+    joined = texts.join(found, "text", "left").select("doc_id", "body", "found")
     return map_batches(joined, remove, "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary")
 
 
