@@ -15,7 +15,7 @@ from pyspark import keyword_only
 from pyspark.errors import AnalysisException
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from farelens.operators.features import FEATURES, encoding_layout, encoding_stages, fit_rows
 from farelens.operators.prepare import DEFAULT_SEED, features_usable
+from farelens.operators.sparse_forest import SparseForestRegressor
 from farelens.schema import DEFAULT_SPEC, MESSAGE_RECORD_SCHEMA, FeatureSpec
 
 PREDICTION = "prediction"
@@ -84,9 +85,9 @@ class RecordSchemaStage(Transformer, DefaultParamsReadable, DefaultParamsWritabl
         return dataset.withColumns(casts)
 
 
-def forest(spec: FeatureSpec = DEFAULT_SPEC, seed: int = DEFAULT_SEED, **params) -> RandomForestRegressor:
+def forest(spec: FeatureSpec = DEFAULT_SPEC, seed: int = DEFAULT_SEED, **params) -> SparseForestRegressor:
     settings = {**FOREST_DEFAULTS, **params}
-    return RandomForestRegressor(featuresCol=FEATURES, labelCol=spec.label, predictionCol=PREDICTION,
+    return SparseForestRegressor(featuresCol=FEATURES, labelCol=spec.label, predictionCol=PREDICTION,
                                  seed=int(seed), **settings)
 
 
