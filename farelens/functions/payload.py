@@ -55,9 +55,13 @@ def json_to_record(text: Column, schema: T.StructType) -> Column:
 
 
 def is_single_object(text: Column) -> Column:
-    """True when the text is one JSON object and nothing else follows it; the parser's leniencies apply."""
-    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    return F.coalesce(F.json_object_keys(text).isNotNull() & alone, F.lit(False))
+    """True when the text is one JSON object and nothing else follows it; the parser's leniencies apply.
+
+    Put before a further element, the text must give an array of exactly two:
+    a bracket that closes the array early, or a further value, changes that.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    return F.coalesce(text.rlike(r"^[ \t\r\n]*\{") & alone, F.lit(False))
 
 
 def is_json_object(text: Column) -> Column:

@@ -9,10 +9,8 @@ pair a new forest with old vocabularies.
 from __future__ import annotations
 
 import json
-import uuid
 
 from pyspark import keyword_only
-from pyspark.errors import AnalysisException
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.regression import RandomForestRegressionModel
@@ -24,6 +22,7 @@ from pyspark.sql import types as T
 from farelens.operators.features import FEATURES, encoding_layout, encoding_stages, fit_rows
 from farelens.operators.prepare import DEFAULT_SEED, features_usable
 from farelens.operators.sparse_forest import SparseForestRegressor
+from farelens.operators.versions import newest_version, save_version
 from farelens.schema import DEFAULT_SPEC, MESSAGE_RECORD_SCHEMA, FeatureSpec
 
 PREDICTION = "prediction"
@@ -45,8 +44,6 @@ FOREST_DEFAULTS = {
 MIN_TRAIN_PARTITIONS = 16
 PARTITION_ROWS = 200_000
 
-VERSION_SCHEMA = "number long, folder string"
-
 
 class RecordSchemaStage(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     """First stage of a bundle: holds the record schema and column roles.
@@ -134,37 +131,13 @@ class ModelBundle:
         return self.transform(scorable).select(*keep, PREDICTION)
 
     def save(self, path: str, overwrite: bool = False) -> None:
-        """Save as a new version under ``path``; an existing model is replaced only with ``overwrite``.
-
-        The version is listed once it is whole, so a reader gets either the old
-        model or the new one, also if the save fails halfway. Old versions stay.
-        """
-        spark = SparkSession.active()
-        versions = saved_versions(spark, path)
-        if versions and not overwrite:
-            raise FileExistsError(f"{path} holds a model already")
-        folder = f"version-{uuid.uuid4().hex}"
-        self.pipeline.write().save(f"{path}/{folder}")
-        number = max((v.number for v in versions), default=0) + 1
-        listed = spark.createDataFrame([(number, folder)], VERSION_SCHEMA).coalesce(1)
-        listed.write.mode("append").parquet(f"{path}/versions")
+        """Save as a new version under ``path``; an existing model is replaced only with ``overwrite``."""
+        save_version(SparkSession.active(), path, self.pipeline.write().save, overwrite)
 
     @staticmethod
     def load(path: str) -> "ModelBundle":
         """The newest whole version under ``path``."""
-        versions = saved_versions(SparkSession.active(), path)
-        newest = f"{path}/{max(versions).folder}" if versions else path
-        return ModelBundle(PipelineModel.load(newest))
-
-
-def saved_versions(spark: SparkSession, path: str) -> list:
-    """Number and folder of each whole model version under ``path``."""
-    try:
-        return spark.read.schema(VERSION_SCHEMA).parquet(f"{path}/versions").collect()
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return []
+        return ModelBundle(PipelineModel.load(newest_version(SparkSession.active(), path)))
 
 
 def training_layout(train: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> tuple[DataFrame, int]:

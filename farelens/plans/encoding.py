@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import json
-
-from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +9,7 @@ from pyspark.sql import functions as F
 
 from farelens.operators.features import (
     NUMERIC_VECTOR,
-    Block,
     discover_categorical,
-    encoding_layout,
-    fit_encoding,
     fit_rows,
     label_counts,
     label_frequencies,
@@ -23,13 +17,11 @@ from farelens.operators.features import (
     number_ranges,
     ranked_entries,
     scaled_value,
-    table_layout,
-    vector_entries,
 )
-from farelens.operators.model import RecordSchemaStage
 from farelens.operators.prepare import features_usable
+from farelens.operators.table_encoding import TableEncoding
 from farelens.plans.common import QUOTES, accepted_messages, add_counts, quotes
-from farelens.schema import DEFAULT_SPEC, MESSAGE_RECORD_SCHEMA
+from farelens.schema import DEFAULT_SPEC
 from farelens.session import scratch_path
 from farelens.sources.tables import read_table
 
@@ -190,26 +182,17 @@ def string_index(spark: SparkSession, base_dir: str) -> DataFrame:
         "column_name", "label", "n", "idx")
 
 
-def fitted_encoding(spark: SparkSession, base_dir: str) -> tuple[PipelineModel, DataFrame]:
-    """The encoding learned from the quote fit rows, and those rows."""
-    rows = _fit_quotes(spark, base_dir)
-    return fit_encoding(rows, DEFAULT_SPEC), rows
-
-
-def ranked_encoding(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, list[Block]]:
-    """The quote fit rows, their labels' ranks as a stored table, and the layout of the encoding."""
+def ranked_encoding(spark: SparkSession, base_dir: str, path: str | None = None) -> tuple[DataFrame, TableEncoding]:
+    """The quote fit rows and the encoding learned from them, saved under ``path``, by default a new scratch folder."""
     rows = _fit_quotes(spark, base_dir)
-    path = scratch_path(spark, "label-ranks")
-    label_counts(rows, DEFAULT_SPEC.text_features()).write.parquet(path)
-    ranks = spark.read.parquet(path)
-    return rows, ranks, table_layout(rows, ranks, DEFAULT_SPEC)
+    return rows, TableEncoding.fit(rows, path or scratch_path(spark, "encoding"))
 
 
 def one_hot_encode(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per fit row and text column: vector width (labels + 1) and the set slot."""
-    rows, ranks, layout = ranked_encoding(spark, base_dir)
-    text = layout[: len(DEFAULT_SPEC.text_features())]
-    return ranked_entries(rows, ranks, text, ["id"]).select("id", "column_name", "width", "slot")
+    rows, encoding = ranked_encoding(spark, base_dir)
+    text = encoding.layout[: len(DEFAULT_SPEC.text_features())]
+    return ranked_entries(rows, encoding.ranks, text, ["id"]).select("id", "column_name", "width", "slot")
 
 
 def numeric_assemble(spark: SparkSession, base_dir: str, counts: str | None = None) -> DataFrame:
@@ -232,54 +215,28 @@ def min_max_scale(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def feature_assemble(spark: SparkSession, base_dir: str) -> DataFrame:
     """Non-zero feature vector entries of each fit row: id, position, value."""
-    rows, ranks, layout = ranked_encoding(spark, base_dir)
-    return ranked_entries(rows, ranks, layout, ["id"]).where("value <> 0").select("id", "position", "value")
+    rows, encoding = ranked_encoding(spark, base_dir)
+    return encoding.entries(rows, ["id"])
 
 
 def encoding_fit(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
     """The learned encoding's block layout and numeric ranges; the encoding is saved at ``path`` for later scoring."""
-    model, _ = fitted_encoding(spark, base_dir)
-    save_encoding(model, path or scratch_path(spark, "encoding"))
-    return layout_frame(spark, encoding_layout(model, DEFAULT_SPEC))
-
-
-def _encode_messages(spark: SparkSession, base_dir: str, model: PipelineModel) -> DataFrame:
-    layout = encoding_layout(model, DEFAULT_SPEC)
-    accepted = accepted_messages(spark, base_dir)
-    return vector_entries(model.transform(accepted), layout, DEFAULT_SPEC, ["message_id"])
+    _, encoding = ranked_encoding(spark, base_dir, path)
+    return layout_frame(spark, encoding.layout)
 
 
 def encoding_apply(spark: SparkSession, base_dir: str) -> DataFrame:
     """The quote-fitted encoding applied to accepted messages: non-zero entries."""
-    _, ranks, layout = ranked_encoding(spark, base_dir)
-    found = ranked_entries(accepted_messages(spark, base_dir), ranks, layout, ["message_id"])
-    return found.where("value <> 0").select("message_id", "position", "value")
-
-
-def save_encoding(model: PipelineModel, path: str, overwrite: bool = False) -> PipelineModel:
-    """Save an encoding with the record schema and column lists as its first stage."""
-    schema_stage = RecordSchemaStage(
-        schemaJson=json.dumps(MESSAGE_RECORD_SCHEMA.jsonValue()),
-        categoricalCols=list(DEFAULT_SPEC.text_features()),
-        numericCols=list(DEFAULT_SPEC.numeric_features()),
-        labelCol=DEFAULT_SPEC.label,
-    )
-    bundle = PipelineModel(stages=[schema_stage, *model.stages])
-    writer = bundle.write()
-    if overwrite:
-        writer = writer.overwrite()
-    writer.save(path)
-    return bundle
+    _, encoding = ranked_encoding(spark, base_dir)
+    return encoding.entries(accepted_messages(spark, base_dir), ["message_id"])
 
 
 def encoding_save_load(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
     """Encode accepted messages with an encoding saved and loaded in a separate session."""
-    model, _ = fitted_encoding(spark, base_dir)
     path = path or scratch_path(spark, "encoding")
-    save_encoding(model, path)
+    ranked_encoding(spark, base_dir, path)
     other = spark.newSession()
-    loaded = PipelineModel.load(path)
-    return _encode_messages(other, base_dir, loaded)
+    return TableEncoding.load(other, path).entries(accepted_messages(other, base_dir), ["message_id"])
 
 
 def unseen_category_share(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,3 +1,4 @@
+import pytest
 from pyspark.ml.feature import StringIndexer
 
 from farelens.operators.features import (
@@ -5,10 +6,13 @@ from farelens.operators.features import (
     encoding_layout,
     feature_width,
     fit_encoding,
+    fit_rows,
     label_counts,
     vector_entries,
 )
+from farelens.operators.table_encoding import TableEncoding
 from farelens.plans import encoding
+from farelens.plans.common import accepted_messages, quotes
 from farelens.schema import FeatureSpec
 from tests.conftest import SMALL, as_multiset
 
@@ -88,7 +92,8 @@ def test_encoding_queries_match_sql(spark, duck_small):
 
 
 def test_feature_entries_equal_the_assembled_vector(spark):
-    model, rows = encoding.fitted_encoding(spark, SMALL)
+    rows = quotes(spark, SMALL)
+    model, rows = fit_encoding(rows), fit_rows(rows)
     layout = encoding_layout(model, FeatureSpec())
     encoded = model.transform(rows.limit(200))
     entries = {}
@@ -117,14 +122,12 @@ def test_saved_encoding_encodes_alike(spark, tmp_dir):
     first = encoding.encoding_apply(spark, SMALL).collect()
     again = encoding.encoding_save_load(spark, SMALL, path=f"{tmp_dir}/enc").collect()
     assert as_multiset(first, 15) == as_multiset(again, 15)
-    model, _ = encoding.fitted_encoding(spark, SMALL)
-    try:
-        encoding.save_encoding(model, f"{tmp_dir}/enc")
-    except Exception:
-        pass
-    else:
-        raise AssertionError("saving over a model must fail without overwrite")
-    encoding.save_encoding(model, f"{tmp_dir}/enc", overwrite=True)
+    with pytest.raises(FileExistsError):
+        encoding.encoding_fit(spark, SMALL, f"{tmp_dir}/enc")
+    train = spark.createDataFrame([("b", 1.0, 5, 1.0), ("b", 3.0, 5, 1.0), ("a", 2.0, 5, 1.0)], "k string, x double, z int, y double")
+    TableEncoding.fit(train, f"{tmp_dir}/enc", EDGE_SPEC, overwrite=True)
+    loaded = TableEncoding.load(spark, f"{tmp_dir}/enc")
+    assert loaded.spec.to_dict() == EDGE_SPEC.to_dict() and [b.width for b in loaded.layout] == [3, 1, 1]
 
 
 def test_distributed_rank_spans_partitions(spark):
@@ -143,6 +146,7 @@ def test_distributed_rank_spans_partitions(spark):
 
 
 def test_joined_entries_equal_the_fitted_pipeline(spark):
-    """Messages with labels unseen in training take the same slots by join as from the saved encoding."""
-    joined, fitted = (as_multiset(f(spark, SMALL).collect()) for f in (encoding.encoding_apply, encoding.encoding_save_load))
-    assert joined == fitted
+    """Messages with labels unseen in training take the same slots by join as in Spark ML's pipeline."""
+    model = fit_encoding(quotes(spark, SMALL))
+    fitted = vector_entries(model.transform(accepted_messages(spark, SMALL)), encoding_layout(model), keys=["message_id"])
+    assert as_multiset(encoding.encoding_apply(spark, SMALL).collect()) == as_multiset(fitted.collect())

@@ -15,7 +15,7 @@ from farelens.plans.common import accepted_messages, messages, quotes
 from farelens.plans.project import csv_to_live_scores
 from farelens.schema import MESSAGE_SCHEMA, QUOTE_SCHEMA
 from farelens.sources.messages import folder_stream
-from farelens.streaming.copies import drop_repeated_payloads
+from farelens.streaming.copies import FirstCopies
 from farelens.streaming.scoring import decode_stream
 from farelens.streaming.sinks import BatchFolderSink, read_batches, run_stream
 from tests.conftest import as_multiset
@@ -110,8 +110,8 @@ def test_each_payload_passes_the_stream_once(spark, tmp_dir):
         spark.createDataFrame(full, MESSAGE_SCHEMA).coalesce(1).write.parquet(f"{tmp_dir}/landing/{k}")
 
     def run():
-        stream = drop_repeated_payloads(decode_stream(folder_stream(spark, f"{tmp_dir}/landing")))
-        run_stream(stream, BatchFolderSink(f"{tmp_dir}/out"), f"{tmp_dir}/checkpoint", available_now=True)
+        stream = decode_stream(folder_stream(spark, f"{tmp_dir}/landing"))
+        run_stream(stream, FirstCopies(BatchFolderSink(f"{tmp_dir}/out"), f"{tmp_dir}/digests"), f"{tmp_dir}/checkpoint", available_now=True)
 
     land(0, [(2, a), (1, a), (3, bad)])
     land(1, [(4, a), (5, b), (6, bad), (7, None)])

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from farelens.operators.messages import decode_messages
 from farelens.operators.metrics import regression_metrics
 from farelens.operators.model import ModelBundle, train_bundle
+from farelens.operators.table_encoding import TableEncoding
+from farelens.operators.versions import newest_version, save_version
 from farelens.plans import encoding, modeling
 from farelens.plans.common import quotes
 from farelens.schema import FeatureSpec
 from farelens.streaming.scoring import StreamScorer, decode_stream
-from farelens.streaming.sinks import read_batches, run_stream
+from farelens.streaming.sinks import merge_batches, read_batches, run_stream, write_batch
 
 SMALL = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 WHOLE = '{"airline": "A", "duration": 2.17, "days_left": 3, "price": 5.0}'
@@ -25,6 +27,8 @@ PAYLOADS = {
     WHOLE.replace('"A"', '"5"'): (None, "5", 2.17),
     WHOLE + " xyz": ("not_json", None, None),
     WHOLE + WHOLE: ("not_json", None, None),
+    WHOLE + "] [": ("not_json", None, None),
+    WHOLE + ", 1": ("not_json", None, None),
     "[" + WHOLE + "]": ("not_json", None, None),
     WHOLE.replace('"', "'"): ("not_json", None, None),
     "   ": ("not_json", None, None),
@@ -71,11 +75,11 @@ def test_training_takes_its_text_columns_from_the_table(spark, tmp_dir):
 
 
 def test_encoding_fit_saves_an_encoding_that_loads(spark, tmp_dir):
-    from pyspark.ml import PipelineModel
-
     layout = encoding.encoding_fit(spark, SMALL, f"{tmp_dir}/encoding").collect()
-    encoded = PipelineModel.load(f"{tmp_dir}/encoding").transform(quotes(spark, SMALL).where("duration > 0 AND days_left > 0").limit(1))
-    assert encoded.first().features.size == sum(b.width for b in layout)
+    loaded = TableEncoding.load(spark, f"{tmp_dir}/encoding")
+    assert [(b.name, b.offset, b.width, b.min_value, b.max_value) for b in loaded.layout] == [tuple(r) for r in layout]
+    one = loaded.entries(quotes(spark, SMALL).where("duration > 1 AND days_left > 1").limit(1), ["id"])
+    assert one.count() == 10 and loaded.record.names[0] == "id"
 
 
 def test_layout_of_training_rows_ignores_the_input_partitions(spark):
@@ -97,6 +101,32 @@ def test_unfinished_save_leaves_the_old_model(spark, tmp_dir):
     assert ModelBundle.load(path).forest.uid == second.forest.uid
 
 
+def test_of_two_savers_at_once_one_is_told(spark, tmp_dir):
+    def slow_write(folder):
+        spark.range(1).write.parquet(folder)
+        save_version(spark, tmp_dir, spark.range(2).write.parquet, overwrite=True)  # another saver is faster
+
+    with pytest.raises(FileExistsError, match="same time"):
+        save_version(spark, tmp_dir, slow_write)
+    assert spark.read.parquet(newest_version(spark, tmp_dir)).count() == 2
+    last = save_version(spark, tmp_dir, spark.range(3).write.parquet, overwrite=True)
+    assert newest_version(spark, tmp_dir) == last
+
+
+def test_merged_batches_are_read_once(spark, tmp_dir):
+    root = f"{tmp_dir}/out"
+    for k in range(6):
+        write_batch(spark.range(k * 10, k * 10 + 10).repartition(3), root, k)
+    want = sorted((i, i // 10) for i in range(60))
+    for last, moved in ((2, 30), (2, 0), (4, 20)):
+        assert merge_batches(spark, root, last) == moved
+        assert sorted(map(tuple, read_batches(spark, root).select("id", "batch_id").collect())) == want
+    write_batch(spark.range(50, 60), root, 5)  # the newest batch runs again
+    assert sorted(map(tuple, read_batches(spark, root).select("id", "batch_id").collect())) == want
+    files = read_batches(spark, root).where("batch_id < 5").select(F.input_file_name().alias("file")).distinct().collect()
+    assert len(files) == 2 and all("merge-" in r.file for r in files)
+
+
 def test_stream_without_message_numbers_is_keyed_by_place(spark, tmp_dir):
     messages = spark.read.parquet(f"{SMALL}/fare_messages.parquet").drop("message_id")
     messages.where("topic_partition = 1").coalesce(1).write.parquet(f"{tmp_dir}/landing/a")
