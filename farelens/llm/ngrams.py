@@ -29,10 +29,12 @@ END = b"\n"
 KEY_STEP = np.uint64(0x9E3779B97F4A7C15)
 #: Runs are told apart by the upper 56 bits, which take less room: of 10 billion runs, under 2,000 share them with another.
 RUN_BITS = np.uint64(0xFFFFFFFFFFFFFF00)
+#: Words are told apart by the upper 48 bits of their hash for the same reason: of a billion words, about 2,000 pairs share them.
+WORD_BITS = np.uint64(0xFFFFFFFFFFFF0000)
 #: Weight of the next shorter context's probability beside the counts of runs of two and of three words.
 PRIORS = (1000.0, 100.0)
 #: Tokens that are counted and scored together.
-BLOCK_TOKENS = 2_000_000
+BLOCK_TOKENS = 1_200_000
 BLOCK_SCHEMA = "block long, doc_id array<long>, held_out array<boolean>, sizes array<long>, tokens binary, keys binary, n_tokens long, n_learned long"
 COUNT_SCHEMA = "block long, part long, keys binary, n binary"
 SUM_SCHEMA = "block long, part long, n binary, seen long, once long, twice long"
@@ -62,7 +64,7 @@ def encode_blocks(docs: DataFrame, id_column: str, text_column: str, held_out: C
 
         def block() -> pa.RecordBatch:
             sizes = [len(t) for t in tokens]
-            keys = np.frombuffer(b"".join(blake2b(w, digest_size=8).digest() for w in numbers), "<u8")
+            keys = np.frombuffer(b"".join(blake2b(w, digest_size=8).digest() for w in numbers), "<u8") & WORD_BITS
             row = (part + next(blocks), ids, held, sizes, pack(np.concatenate(tokens)), pack(keys), sum(sizes),
                    sum(n for n, h in zip(sizes, held, strict=True) if not h))
             return pa.RecordBatch.from_arrays([pa.array([x], f.type) for x, f in zip(row, arrow, strict=True)], schema=arrow)
@@ -113,7 +115,8 @@ class TextBlock:
 
     def runs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The same for all runs of two words, then those of three."""
-        two, three, self.inner = word_runs(self.keys[self.tokens], self.keys[self.tokens[-1]])
+        keys = self.keys ^ (self.keys >> np.uint64(29))  # fills the lowest bits, which WORD_BITS leaves empty
+        two, three, self.inner = word_runs(keys[self.tokens], keys[self.tokens[-1]])
         keys = np.concatenate([two, three]) & RUN_BITS
         del two, three
         found, at = np.unique(keys, return_inverse=True)
@@ -183,7 +186,7 @@ def score_documents(docs: DataFrame, held_out: Column, id_column: str = "doc_id"
     """
     blocks = encode_blocks(docs, id_column, text_column, held_out)
     size, total = blocks.agg(F.coalesce(F.sum("n_tokens"), F.lit(0)), F.coalesce(F.sum("n_learned"), F.lit(0))).first()
-    parts = 1 + 2 * size // BLOCK_TOKENS
+    parts = 1 + size // BLOCK_TOKENS
     words = stored(corpus_counts(blocks, "words", parts), "word-counts")
     distinct, once, twice = words.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("seen", "once", "twice"))).first()
     discount = min(0.9, max(0.1, once / (once + 2 * twice))) if once else 0.5
