@@ -27,14 +27,19 @@ from farelens.llm.rows import documents, in_fold, stored
 END = b"\n"
 #: A run's 64-bit key is that of its beginning times this, plus the key of its last word.
 KEY_STEP = np.uint64(0x9E3779B97F4A7C15)
-#: Runs are told apart by the upper 56 bits, which take less room: of 10 billion runs, under 2,000 share them with another.
-RUN_BITS = np.uint64(0xFFFFFFFFFFFFFF00)
+#: Runs are told apart by the upper bits of their key, so many more than it takes to number all tokens: one run in about 500,000
+#: shares them with another, whatever the size of the corpus.
+SPARE_BITS = 20
 #: Words are told apart by the upper 48 bits of their hash for the same reason: of a billion words, about 2,000 pairs share them.
 WORD_BITS = np.uint64(0xFFFFFFFFFFFF0000)
 #: Weight of the next shorter context's probability beside the counts of runs of two and of three words.
 PRIORS = (1000.0, 100.0)
 #: Tokens that are counted and scored together.
-BLOCK_TOKENS = 1_200_000
+BLOCK_TOKENS = 1_000_000
+#: Blocks' worth of keys that are added up together.
+RANGE_BLOCKS = 2
+#: Words of a text that are read one after another; its stretches are read side by side.
+STRETCH = 256
 BLOCK_SCHEMA = "block long, doc_id array<long>, held_out array<boolean>, sizes array<long>, tokens binary, keys binary, n_tokens long, n_learned long"
 COUNT_SCHEMA = "block long, part long, keys binary, n binary"
 SUM_SCHEMA = "block long, part long, n binary, seen long, once long, twice long"
@@ -101,10 +106,16 @@ def word_runs(keys: np.ndarray, end: np.uint64) -> tuple[np.ndarray, np.ndarray,
     return two, two[inner - 1] * KEY_STEP + keys[inner], inner
 
 
+def run_mask(tokens: int) -> np.uint64:
+    """The bits of a key that tell runs apart in a corpus of so many tokens."""
+    return np.uint64((1 << 64) - (1 << max(0, 64 - SPARE_BITS - tokens.bit_length())))
+
+
 class TextBlock:
     """The texts of a block as one row of words."""
 
-    def __init__(self, row: dict):
+    def __init__(self, row: dict, mask: np.uint64):
+        self.mask = mask
         self.tokens, self.keys, self.sizes = unpack(row["tokens"], "<i4"), unpack(row["keys"], "<u8"), np.array(row["sizes"])
         self.learned = np.repeat(~np.array(row["held_out"], bool), self.sizes)
 
@@ -117,13 +128,13 @@ class TextBlock:
         """The same for all runs of two words, then those of three."""
         keys = self.keys ^ (self.keys >> np.uint64(29))  # fills the lowest bits, which WORD_BITS leaves empty
         two, three, self.inner = word_runs(keys[self.tokens], keys[self.tokens[-1]])
-        keys = np.concatenate([two, three]) & RUN_BITS
+        keys = np.concatenate([two, three]) & self.mask
         del two, three
         found, at = np.unique(keys, return_inverse=True)
         return found, at, np.concatenate([self.learned, self.learned[self.inner]])
 
 
-def corpus_counts(blocks: DataFrame, kind: str, parts: int) -> DataFrame:
+def corpus_counts(blocks: DataFrame, kind: str, parts: int, mask: np.uint64) -> DataFrame:
     """How often the corpus has each of the ``words`` or ``runs`` of each block, in the order of their keys.
 
     The keys are cut into ``parts`` ranges. Each is added up by itself over all
@@ -136,7 +147,7 @@ def corpus_counts(blocks: DataFrame, kind: str, parts: int) -> DataFrame:
 
     def count_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (batch.slice(i, 1).to_pylist()[0] for batch in batches for i in range(batch.num_rows)):
-            found, at, learned = getattr(TextBlock(row), kind)()
+            found, at, learned = getattr(TextBlock(row, mask), kind)()
             n = np.bincount(at, learned, len(found)).astype("int64")
             cuts = np.searchsorted(found, bounds)
             keys = [pack(np.diff(k, prepend=np.uint64(0))) for k in np.split(found, cuts)]
@@ -156,19 +167,80 @@ def corpus_counts(blocks: DataFrame, kind: str, parts: int) -> DataFrame:
     return blocks.select("block", "held_out", "sizes", "tokens", "keys").mapInArrow(count_keys, schema).groupBy("part").applyInArrow(add_up, SUM_SCHEMA)
 
 
-def follow_arcs(single: np.ndarray, seen: np.ndarray, pairs: np.ndarray, triples: np.ndarray, inner: np.ndarray) -> np.ndarray:
-    """The log-probability of each word of some texts in the state that the words before it lead to.
+class Automaton:
+    """The states and arcs of the model for the runs of words that some texts hold.
+
+    State 0 knows none of the words before. Then comes a state for each word
+    and one for each run of two, which know the words read last. An arc reads a
+    word: it has the word's log-probability and leads to the longest context
+    that the corpus knows. If a state has no arc for a word, its failure arc
+    leads to the state that knows one word less, at the price of the share that
+    shorter contexts have. All probabilities in a state add up to 1.
 
-    ``single`` has each word's probability without context, ``seen`` the count
-    of the word before it, ``pairs`` and ``triples`` those of the runs that end
-    with it, the latter at the places ``inner`` only. An arc's count is smoothed
-    with the probability in the next shorter context, as if that had been seen
-    ``PRIORS`` times. Without an arc, the failure arc costs the share that the
-    shorter context has. All probabilities after a context add up to 1.
+    ``word`` and ``pair`` number the word and the run of two at each place of
+    the texts, the last of which is an END; ``triple`` the runs of three at the
+    places ``inner``. ``n_words`` and ``n_runs`` are their counts in the corpus,
+    ``single`` the probability of each word without context.
     """
-    chance = (pairs + PRIORS[0] * single) / (seen + PRIORS[0])
-    chance[inner] = (triples + PRIORS[1] * chance[inner]) / (pairs[inner - 1] + PRIORS[1])
-    return np.log10(chance)
+
+    def __init__(self, word: np.ndarray, n_words: np.ndarray, single: np.ndarray,
+                 pair: np.ndarray, triple: np.ndarray, inner: np.ndarray, n_runs: np.ndarray):
+        self.words, pairs, self.start = len(n_words), 1 + len(n_words), 1 + word[-1]
+
+        def places(runs: np.ndarray, at: np.ndarray) -> np.ndarray:
+            """One place of each of the ``runs`` that the corpus has."""
+            place = np.full(len(n_runs), -1)
+            place[runs] = at
+            return place[(place >= 0) & (n_runs > 0)]
+
+        def after_one(at: np.ndarray) -> np.ndarray:
+            return (n_runs[pair[at]] + PRIORS[0] * single[word[at]]) / (n_words[word[at - 1]] + PRIORS[0])
+
+        two, third = places(pair, np.arange(len(pair))), np.full(len(word), -1)
+        third[inner] = triple
+        three = places(triple, inner)
+        after_two = (n_runs[third[three]] + PRIORS[1] * after_one(three)) / (n_runs[pair[three - 1]] + PRIORS[1])
+        arcs = np.concatenate([np.arange(self.words), (1 + word[two - 1]) * self.words + word[two], (pairs + pair[three - 1]) * self.words + word[three]])
+        order = np.argsort(arcs)
+        self.arcs = np.append(arcs[order], np.iinfo("int64").max)
+        self.scores = np.log10(np.concatenate([single, after_one(two), after_two]))[order]
+        self.targets = np.concatenate([np.where(n_words > 0, 1 + np.arange(self.words), 0), pairs + pair[two], pairs + pair[three]])[order]
+        self.failures = np.zeros(pairs + len(n_runs), "int64")
+        self.failures[pairs + pair] = 1 + word
+        self.prices = np.log10(np.concatenate([[1.0], PRIORS[0] / (n_words + PRIORS[0]), PRIORS[1] / (n_runs + PRIORS[1])]))
+
+    def step(self, state: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Read a word in each of some states: its log-probability and the state after it."""
+        state, score, waiting = state.copy(), np.zeros(len(state)), np.arange(len(state))
+        while len(waiting):
+            wanted = state[waiting] * self.words + word[waiting]
+            arc = np.searchsorted(self.arcs, wanted)
+            found = self.arcs[arc] == wanted
+            score[waiting[found]] += self.scores[arc[found]]
+            state[waiting[found]] = self.targets[arc[found]]
+            waiting = waiting[~found]
+            score[waiting] += self.prices[state[waiting]]
+            state[waiting] = self.failures[state[waiting]]
+        return score, state
+
+    def read(self, word: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The log-probability of each word of texts with these ``sizes``, read from left to right.
+
+        Long texts are read in stretches. No state knows more than two words,
+        so a later stretch finds its state by reading the two before it.
+        """
+        stretches = -(-sizes // STRETCH)
+        number = np.arange(stretches.sum()) - np.repeat(np.cumsum(stretches) - stretches, stretches)
+        begin = np.repeat(np.cumsum(sizes) - sizes, stretches) + number * STRETCH
+        length = np.minimum(STRETCH, np.repeat(np.cumsum(sizes), stretches) - begin)
+        state, later = np.where(number == 0, self.start, 0), np.flatnonzero(number)
+        for back in (2, 1):
+            _, state[later] = self.step(state[later], word[begin[later] - back])
+        scores = np.empty(len(word))
+        for k in range(length.max(initial=0)):
+            live = np.flatnonzero(length > k)
+            scores[begin[live] + k], state[live] = self.step(state[live], word[begin[live] + k])
+        return scores
 
 
 def score_documents(docs: DataFrame, held_out: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -186,32 +258,27 @@ def score_documents(docs: DataFrame, held_out: Column, id_column: str = "doc_id"
     """
     blocks = encode_blocks(docs, id_column, text_column, held_out)
     size, total = blocks.agg(F.coalesce(F.sum("n_tokens"), F.lit(0)), F.coalesce(F.sum("n_learned"), F.lit(0))).first()
-    parts = 1 + size // BLOCK_TOKENS
-    words = stored(corpus_counts(blocks, "words", parts), "word-counts")
+    parts, mask = 1 + size // (RANGE_BLOCKS * BLOCK_TOKENS), run_mask(size)
+    words = stored(corpus_counts(blocks, "words", parts, mask), "word-counts")
     distinct, once, twice = words.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("seen", "once", "twice"))).first()
     discount = min(0.9, max(0.1, once / (once + 2 * twice))) if once else 0.5
     unseen = discount * distinct / total if total else 1.0  # words never seen share what the discount takes
 
     def score(texts: pa.Table, counts: pa.Table) -> pa.Table:
         row = texts.to_pylist()[0]
-        block, counts = TextBlock(row), counts.sort_by("part").to_pylist()
-
-        def corpus_count(kind: str) -> np.ndarray:
-            _, at, _ = getattr(block, kind)()
-            return np.concatenate([unpack(c["n"], "<i8") for c in counts if c["kind"] == kind])[at]
-
-        seen, runs = corpus_count("words"), corpus_count("runs")
+        block, counts = TextBlock(row, mask), counts.sort_by("part").to_pylist()
+        seen, n_runs = (np.concatenate([unpack(c["n"], "<i8") for c in counts if c["kind"] == kind]) for kind in ("words", "runs"))
+        (_, word, _), (_, run, _) = block.words(), block.runs()
         single = np.where(seen > 0, (seen - discount) / max(total, 1), unseen)
-        before = np.append(seen[-1], seen[:-1])  # the last word is an END
+        automaton = Automaton(word, seen, single, run[: len(word)], run[len(word) :], block.inner, n_runs)
         starts = np.cumsum(block.sizes) - block.sizes
         sums = [np.add.reduceat(x, starts) for x in (
-            (seen > 0).astype("int64"), np.log10((seen + 1) / (total + distinct + 1)),
-            follow_arcs(single, before, runs[: len(seen)], runs[len(seen) :], block.inner))]
+            (seen > 0).astype("int64")[word], np.log10((seen + 1) / (total + distinct + 1))[word], automaton.read(word, block.sizes))]
         return pa.table({
             "doc_id": pa.array(row["doc_id"], "int64"), "held_out": pa.array(row["held_out"], "bool"), "n_tokens": block.sizes, "n_known": sums[0],
             "train_tokens": np.full(len(starts), total, "int64"), "base_score": sums[1], "score": sums[2]})
 
-    counts = words.withColumn("kind", F.lit("words")).union(corpus_counts(blocks, "runs", parts).withColumn("kind", F.lit("runs")))
+    counts = words.withColumn("kind", F.lit("words")).union(corpus_counts(blocks, "runs", parts, mask).withColumn("kind", F.lit("runs")))
     return blocks.groupBy("block").cogroup(counts.select("block", "part", "kind", "n").groupBy("block")).applyInArrow(
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 

@@ -2,7 +2,7 @@
 
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from hashlib import sha256
 
 import numpy as np
@@ -118,21 +118,49 @@ def test_language_model_counts_and_beats_single_words(spark):
     assert ngrams.score_documents(docs.limit(0), held_out).count() == 0
 
 
-def test_automaton_gives_a_distribution():
-    # word 0 is never seen, 1 is the end of a text
+def _plain_score(text, seen, single):
+    """The backoff model by its formula, word by word; ``seen`` counts runs of one, two and three words of the training texts."""
+    words, score = [ngrams.END.decode(), *text], 0.0
+    for k in range(1, len(words)):
+        chance = single[words[k]]
+        chance = (seen[tuple(words[k - 1 : k + 1])] + ngrams.PRIORS[0] * chance) / (seen[(words[k - 1],)] + ngrams.PRIORS[0])
+        if k > 1:
+            chance = (seen[tuple(words[k - 2 : k + 1])] + ngrams.PRIORS[1] * chance) / (seen[tuple(words[k - 2 : k])] + ngrams.PRIORS[1])
+        score += math.log10(chance)
+    return score
+
+
+def _plain_model(texts):
+    end = ngrams.END.decode()
+    runs = Counter(tuple(t[k : k + n]) for text in texts for t in [[end, *text]] for n in (2, 3) for k in range(len(t) - n + 1))
+    words = Counter((w,) for text in texts for w in text)
+    once, twice = (sum(n == k for n in words.values()) for k in (1, 2))
+    discount = min(0.9, max(0.1, once / (once + 2 * twice))) if once else 0.5
+    unseen = discount * len(words) / words.total()
+    return runs + words, defaultdict(lambda: unseen, {w: (n - discount) / words.total() for (w,), n in words.items()})
+
+
+@pytest.mark.parametrize(("block", "stretch"), [(1_000_000, 256), (150, 3)])
+def test_language_model_equals_the_plain_formula(spark, monkeypatch, block, stretch):
+    monkeypatch.setattr(ngrams, "BLOCK_TOKENS", block)
+    monkeypatch.setattr(ngrams, "STRETCH", stretch)
     rng = random.Random(8)
-    texts = [[*(rng.choice((2, 3, 3, 4)) for _ in range(rng.randint(0, 9))), 1] for _ in range(30)]
-    seen = np.bincount(np.concatenate(texts), minlength=5)
-    single = np.where(seen > 0, (seen - 0.5) / seen.sum(), 0.5 * 4 / seen.sum())
-    keys = np.array([rng.getrandbits(64) for _ in range(5)], "uint64")
-    counts = Counter(run for t in texts for runs in ngrams.word_runs(keys[t], keys[1])[:2] for run in runs.tolist())
-    for before in ([], [2], [3], [0], [2, 3], [3, 3], [2, 0, 3], [3, 2, 2], [4, 3, 1], [4, 3, 1, 2]):
-        chances = []
-        for word in range(5):
-            text = np.array([*before, word])
-            pairs, triples, inner = ngrams.word_runs(keys[text], keys[1])
-            pairs, triples = (np.array([counts[run] for run in runs.tolist()]) for runs in (pairs, triples))
-            chances.append(10 ** ngrams.follow_arcs(single[text], seen[np.append(1, text[:-1])], pairs, triples, inner)[-1])
+    texts = [[rng.choice("aabbbcdefgh"[: 3 + k % 9]) for _ in range(rng.choice((0, 1, 2, 7, 30)))] for k in range(120)]
+    rows = [(k, " ".join(t)) for k, t in enumerate(texts)]
+    held_out = F.col("doc_id") % 4 == 2
+    got = ngrams.score_documents(spark.createDataFrame(rows, "doc_id long, text string").repartition(2), held_out.alias("held_out")).collect()
+    ended = [[*t, ngrams.END.decode()] for t in texts]
+    seen, single = _plain_model([t for k, t in enumerate(ended) if k % 4 != 2])
+    assert {r.doc_id: r.score for r in got} == pytest.approx({k: _plain_score(t, seen, single) for k, t in enumerate(ended)})
+
+
+def test_each_state_gives_a_distribution():
+    rng = random.Random(3)
+    texts = [[*(rng.choice("abbc") for _ in range(rng.randint(0, 9))), ngrams.END.decode()] for _ in range(30)]
+    seen, single = _plain_model(texts)
+    single["never seen"] = single["never seen"]
+    for before in ([], ["a"], ["b", "b"], ["never seen"], ["a", "never seen", "b"], ["c", "b", "b"]):
+        chances = [10 ** (_plain_score([*before, w], seen, single) - _plain_score(before, seen, single)) for w in list(single)]
         assert sum(chances) == pytest.approx(1)
 
 
