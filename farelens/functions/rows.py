@@ -1,4 +1,4 @@
-"""Row selection that keeps an expensive projection evaluated once."""
+"""Row selection that keeps an expensive projection evaluated once, and dates of instants."""
 
 from __future__ import annotations
 
@@ -16,3 +16,8 @@ def keep_where(df: DataFrame, condition: Column, columns: list[str] | None = Non
     """
     cols = [F.col(c) for c in (columns or df.columns)]
     return df.select(F.inline(F.when(condition, F.array(F.struct(*cols)))))
+
+
+def utc_day(instant: str) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86400).cast("int"))

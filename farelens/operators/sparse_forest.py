@@ -61,13 +61,11 @@ class Tree:
         return at
 
 
-def sparse_rows(encoded: DataFrame, features: str, label: str) -> DataFrame:
-    """``size``, ``places``, ``entries`` and ``label`` of each row, for sparse and dense vectors alike."""
+def vector_parts(features: str) -> list[Column]:
+    """``size``, ``places`` and ``entries`` of a vector column, for sparse and dense vectors alike."""
     v = F.unwrap_udt(features)
     dense = F.sequence(F.lit(0), F.size(v["values"]) - 1)
-    return encoded.select(
-        F.coalesce(v["size"], F.size(v["values"])).alias("size"), F.coalesce(v["indices"], dense).alias("places"),
-        v["values"].alias("entries"), F.col(label).cast("double").alias("label"))
+    return [F.coalesce(v["size"], F.size(v["values"])).alias("size"), F.coalesce(v["indices"], dense).alias("places"), v["values"].alias("entries")]
 
 
 def entry_arrays(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -127,7 +125,7 @@ class SparseForestRegressor(RandomForestRegressor):
         strategy = ("all" if self.getNumTrees() == 1 else "onethird") if strategy == "auto" else strategy
         if strategy not in FEATURE_SHARES:
             raise ValueError(f"featureSubsetStrategy must be auto or one of {sorted(FEATURE_SHARES)}")
-        rows = sparse_rows(dataset, self.getFeaturesCol(), self.getLabelCol()).persist()
+        rows = dataset.select(*vector_parts(self.getFeaturesCol()), F.col(self.getLabelCol()).cast("double").alias("label")).persist()
         try:
             first = rows.first()
             if first is None:

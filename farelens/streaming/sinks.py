@@ -85,6 +85,25 @@ def merge_batches(spark: SparkSession, root: str, last: int, file_rows: int = 1_
     return n
 
 
+class MergeRegularly:
+    """A ``foreachBatch`` handler that merges the batches under ``root`` after every ``every`` of them, then calls ``handler``.
+
+    Spark starts a batch once those before it are finished for good, so only
+    they are merged. If a merge is cut off, the batch that began with it runs
+    again and repeats it; what was merged already isn't merged twice.
+    """
+
+    def __init__(self, handler: Callable[[DataFrame, int], None], root: str, every: int = 100):
+        self.handler = handler
+        self.root = root
+        self.every = every
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        if batch_id and batch_id % self.every == 0:
+            merge_batches(batch.sparkSession, self.root, batch_id - 1)
+        self.handler(batch, batch_id)
+
+
 class BatchFolderSink:
     """A ``foreachBatch`` handler writing ``select(batch)`` under its batch id."""
 
