@@ -9,6 +9,22 @@ from pyspark.sql import types as T
 from farelens.schema import CORRUPT_COLUMN
 
 
+_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+#: Forms of a record that say the same as a proper one: what to find, and what it becomes.
+REPAIRS = (
+    (r"(?s)^\s*\[\s*(\{.*\})\s*\]\s*$", "$1"),  # an array around the object
+    (rf'("(?:id|duration|days_left|price)"\s*:\s*)"({_NUMBER})"', "$1$2"),  # a number in quotes
+    (r'("(?:id|days_left)"\s*:\s*-?(?:0|[1-9][0-9]*))\.0+(?=\s*[,}])', "$1"),  # a whole number with zeros after the point
+)
+
+
+def repaired_text(text: Column) -> Column:
+    """JSON text of a fare record with ``REPAIRS`` applied. A quote inside a string is escaped, so no string's content changes."""
+    for pattern, repaired in REPAIRS:
+        text = F.regexp_replace(text, pattern, repaired)
+    return text
+
+
 def bytes_to_text(value: Column) -> Column:
     """Payload bytes as UTF-8 text; each invalid byte becomes U+FFFD."""
     return F.make_valid_utf8(value.cast("string"))

@@ -33,9 +33,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from farelens.functions.rows import rank_within
 from farelens.operators.prepare import features_usable, label_usable
 from farelens.schema import DEFAULT_SPEC, FeatureSpec
-from farelens.session import checkpoint_root
 
 INDEX_SUFFIX = "_index"
 ENCODED_SUFFIX = "_encoded"
@@ -145,32 +145,6 @@ def layout_frame(spark: SparkSession, layout: list[Block]) -> DataFrame:
     return spark.createDataFrame([(b.name, b.offset, b.width, b.min_value, b.max_value) for b in layout], schema)
 
 
-def rank_within(df: DataFrame, group: str, order: list[Column], name: str = "rank") -> DataFrame:
-    """Add a 0-based ``rank`` within each ``group`` by ``order`` (which must make rows unique).
-
-    The rows are range-partitioned by (group, order) and sorted within each
-    partition; a row's rank is its place in its partition plus the rows of its
-    group in earlier partitions. Only a (partitions x groups) count table is
-    combined and broadcast, so no group, however large, has to fit in one task.
-    The sorted rows are checkpointed first, so partition numbers and positions
-    are fixed once and every later read agrees on them.
-    """
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    keys = [F.col(group), *order]
-    parts = max(1, spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    ordered = (df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
-               .withColumn("_part", F.spark_partition_id())
-               .withColumn("_pos", F.monotonically_increasing_id())
-               .checkpoint(eager=True))
-    sizes = ordered.groupBy("_part", group).agg(F.count(F.lit(1)).alias("_rows"), F.min("_pos").alias("_first"))
-    earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0))).drop("_rows")
-    return (ordered.join(F.broadcast(offsets), ["_part", group])
-            .withColumn(name, F.col("_before") + F.col("_pos") - F.col("_first"))
-            .drop("_part", "_pos", "_first", "_before"))
-
-
 def label_frequencies(rows: DataFrame, columns: list[str]) -> DataFrame:
     """Per text column and non-null value: ``n``, the rows holding it.
 

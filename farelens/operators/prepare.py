@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farelens.functions.payload import usable_number
+from farelens.functions.rows import rank_within
 from farelens.schema import LABEL, NUMERIC_COLUMNS
 
 DEFAULT_SEED = 42
@@ -70,6 +71,10 @@ def validate_records(df: DataFrame, key: str = "id", numeric=NUMERIC_COLUMNS, la
     )
 
 
+#: Rows that one task ranks at most; more are ranked by all tasks together.
+EDGE_ROWS = 1_000_000
+
+
 def row_hash(df: DataFrame, seed: int) -> Column:
     """A 53-bit non-negative hash of the seed and every column of the row."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(int(seed)), *[F.col(c) for c in df.columns]), 64 - _HASH_BITS)
@@ -113,13 +118,13 @@ def split_flag_exact(df: DataFrame, test_share: float = DEFAULT_TEST_SHARE, seed
     cut_bucket = int(cut[b])
     need = k - (int(cut["upto"]) - int(cut["rows"]))
     rest = hashed.where(F.col(b) != cut_bucket).select(*cols, (F.col(b) < cut_bucket).alias(flag))
-    edge_order = Window.orderBy(F.col(h), *[F.col(c).asc_nulls_first() for c in cols])
-    edge = (
-        hashed.where(F.col(b) == cut_bucket)
-        .withColumn("_edge_rank", F.row_number().over(edge_order))
-        .select(*cols, (F.col("_edge_rank") <= need).alias(flag))
-    )
-    return rest.unionByName(edge)
+    edge = hashed.where(F.col(b) == cut_bucket)
+    order = [F.col(h), *[F.col(c).asc_nulls_first() for c in cols]]
+    if int(cut["rows"]) <= EDGE_ROWS:
+        edge = edge.withColumn("_edge_rank", F.row_number().over(Window.orderBy(*order)) - 1)
+    else:  # the random key deals the copies of a repeated row over all tasks
+        edge = rank_within(edge.withColumn("_tie", F.rand(seed)), b, [*order, F.col("_tie")], "_edge_rank")
+    return rest.unionByName(edge.select(*cols, (F.col("_edge_rank") < need).alias(flag)))
 
 
 def split_parts(df: DataFrame, test_share: float = DEFAULT_TEST_SHARE, seed: int = DEFAULT_SEED,

@@ -133,7 +133,7 @@ def test_saved_encoding_encodes_alike(spark, tmp_dir):
 def test_distributed_rank_spans_partitions(spark):
     from pyspark.sql import functions as F
 
-    from farelens.operators.features import rank_within
+    from farelens.functions.rows import rank_within
 
     # Made-up counts: one large group with many ties on n, and one small group.
     rows = [("big", f"v{i:05d}", 1 + (i % 7)) for i in range(6000)] + [("small", "x", 3), ("small", "y", 3)]

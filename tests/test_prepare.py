@@ -2,6 +2,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from farelens.operators import prepare
 from farelens.operators.prepare import cap_label, cast_label, split_flag, split_flag_exact
 from farelens.plans import preparation
 from tests.conftest import MEDIUM, SMALL, as_multiset
@@ -96,3 +97,11 @@ def test_scratch_folders_are_fresh(spark):
     root = checkpoint_root(spark)
     a, b = scratch_path(spark, "job"), scratch_path(spark, "job")
     assert a != b and a.startswith(root)
+
+
+def test_exact_split_ranks_a_crowded_bucket_over_all_tasks(spark, monkeypatch):
+    df = spark.createDataFrame([(1, "same")] * 900 + [(i, None) for i in range(100)], "id long, airline string")
+    at_once = split_flag_exact(df, 0.35, 1).groupBy("id", "airline", "is_test").count().collect()
+    monkeypatch.setattr(prepare, "EDGE_ROWS", 0)
+    assert sorted(split_flag_exact(df, 0.35, 1).groupBy("id", "airline", "is_test").count().collect(), key=str) == sorted(at_once, key=str)
+    assert sum(r["count"] for r in at_once if r.is_test) == 350
