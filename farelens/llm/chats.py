@@ -1,8 +1,10 @@
 """Turn trees of replies into conversations for training.
 
 Each path from a first message to a last reply is one conversation. Joining
-the table of partial paths with itself doubles their length in each round.
-Branches of a tree are ranked by the mean score of their messages.
+the table of partial paths with itself doubles their length in each round; a
+path is kept as its two ends, its length and its score. Branches of a tree are
+ranked by the mean score of their messages, and only the chosen ones are
+spelled out.
 """
 
 from __future__ import annotations
@@ -50,24 +52,48 @@ def read_turns(formatted: str) -> list[tuple[str, str]]:
     return [(re.sub(r"\\[\\n]", lambda m: roles[m[0]], unescape(role)), unescape(text)) for role, text in TURN.findall(formatted)]
 
 
-def reply_paths(messages: DataFrame) -> DataFrame:
-    """For each message, the ids from its tree's first message down to itself.
+def reply_positions(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """Where each message stands in its tree, and tables that lead up the tree.
 
-    ``messages`` has ``message_id`` and ``parent_id``. A message whose parent is
-    null or missing starts a tree. Messages that answer each other in a circle
-    have no start and give no path. Returns ``message_id`` and ``path``.
+    ``messages`` has ``message_id``, ``parent_id`` and ``score``. A message
+    whose parent is null or missing starts a tree. Messages that answer each
+    other in a circle have no start and are left out.
+
+    The first table has ``message_id``, ``first_id``, ``depth`` (1 for a first
+    message) and ``total``, the sum of scores down to the message. The others
+    have ``message_id`` and ``above``, the message 1, 2, 4, ... replies further
+    up. Every row has a fixed size, however long a conversation gets.
     """
     known = messages.select(F.col("message_id").alias("parent_id"), F.lit(True).alias("known"))
-    paths = messages.join(known, "parent_id", "left").select(
-        "message_id", F.array("message_id").alias("path"), F.when(F.col("known"), F.col("parent_id")).alias("above"))
-    paths, open_before = stored(paths, "reply-paths"), None
-    while (still_open := paths.filter("above IS NOT NULL").count()) and still_open != open_before:
-        upper = paths.select(F.col("message_id").alias("above"), F.col("path").alias("start"), F.col("above").alias("further"))
-        longer = paths.filter("above IS NOT NULL").join(upper, "above").select(
-            "message_id", F.concat("start", "path").alias("path"), F.col("further").alias("above"))
-        paths = stored(paths.filter("above IS NULL").unionByName(longer), "reply-paths")
-        open_before = still_open
-    return paths.filter("above IS NULL").select("message_id", "path")
+    spans = messages.join(known, "parent_id", "left").select(
+        "message_id", F.col("message_id").alias("first_id"), F.lit(1).cast("long").alias("depth"),
+        F.coalesce("score", F.lit(0.0)).alias("total"), F.when(F.col("known"), F.col("parent_id")).alias("above"))
+    spans, open_before, jumps = stored(spans, "reply-spans"), None, []
+    while (still_open := spans.filter("above IS NOT NULL").count()) and still_open != open_before:
+        lower, open_before = spans.filter("above IS NOT NULL"), still_open
+        jumps.append(lower.select("message_id", "above"))
+        upper = spans.select(
+            F.col("message_id").alias("above"), F.col("first_id").alias("start"), F.col("depth").alias("more"),
+            F.col("total").alias("sum"), F.col("above").alias("further"))
+        longer = lower.join(upper, "above").select(
+            "message_id", F.col("start").alias("first_id"), (F.col("depth") + F.col("more")).alias("depth"),
+            (F.col("total") + F.col("sum")).alias("total"), F.col("further").alias("above"))
+        spans = stored(spans.filter("above IS NULL").unionByName(longer), "reply-spans")
+    return spans.filter("above IS NULL").drop("above"), jumps
+
+
+def reply_paths(ends: DataFrame, jumps: list[DataFrame]) -> DataFrame:
+    """All messages on the way from each of ``ends`` up to its first message.
+
+    ``ends`` has ``message_id``, ``depth`` and any other columns, which are kept
+    on each row. A join with each table of ``jumps`` doubles the rows.
+    """
+    others = [F.col(c) for c in ends.columns if c not in ("message_id", "depth")]
+    for k, jump in enumerate(jumps):
+        here, there = F.struct("message_id", "depth"), F.struct(F.col("above").alias("message_id"), (F.col("depth") - (1 << k)).alias("depth"))
+        ends = ends.join(jump, "message_id", "left").select(
+            *others, F.inline(F.when(F.col("above").isNull(), F.array(here)).otherwise(F.array(here, there))))
+    return ends
 
 
 def format_reply_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
@@ -80,16 +106,14 @@ def format_reply_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
     Branches with equal scores are ranked by their last message.
     """
     answered = messages.select(F.col("parent_id").alias("message_id")).distinct()
-    ends = reply_paths(messages).join(answered, "message_id", "left_anti")
-    turns = ends.select(F.col("message_id").alias("last_id"), F.col("path")[0].alias("first_id"), F.posexplode("path").alias("at", "message_id"))
+    positions, jumps = reply_positions(messages)
+    rank = F.row_number().over(Window.partitionBy("first_id").orderBy(F.desc(F.col("total") / F.col("depth")), "message_id"))
+    chosen = positions.join(answered, "message_id", "left_anti").withColumn("rank", rank).filter(F.col("rank") <= branches)
+    turns = reply_paths(chosen.select("message_id", "depth", "first_id", F.col("message_id").alias("last_id"), "rank"), jumps)
     turns = turns.join(messages.select(
-        "message_id", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"),
-        F.coalesce("score", F.lit(0.0)).alias("score")), "message_id")
-    scores = turns.groupBy("first_id", "last_id").agg(F.avg("score").alias("score"))
-    rank = F.row_number().over(Window.partitionBy("first_id").orderBy(F.desc("score"), "last_id"))
-    chosen = scores.select("last_id", rank.alias("rank")).filter(F.col("rank") <= branches)
-    whole = turns.join(chosen, "last_id").groupBy("first_id", "last_id", "rank").agg(
-        F.array_sort(F.collect_list(F.struct("at", "role", "text"))).alias("turns"))
+        "message_id", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")), "message_id")
+    whole = turns.groupBy("first_id", "last_id", "rank").agg(
+        F.array_sort(F.collect_list(F.struct("depth", "role", "text"))).alias("turns"))
 
     def write(batch: pa.RecordBatch) -> Iterator[dict]:
         done = [format_turns([(t["role"], t["text"]) for t in turns]) for turns in batch.column(3).to_pylist()]
