@@ -10,13 +10,16 @@ Everything here is built from SQL functions, so rows never leave the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Cells in each third of the table that serves as the fingerprint.
 WIDTH = 4
+#: A line without a sentence end is cut after this many characters, and the opening of a text after its first few.
+PIECE_CHARACTERS = 96
+OPENING_CHARACTERS = 48
 #: Digests that one of the larger tables is made for at least.
-SHARE = 16
+SHARE = 6
 RETRIES = 5
 ROUNDS = 12
 DIGEST_BITS = (1 << 40) - 1
@@ -60,8 +63,13 @@ def _peeled(table: str, width: str, salt: int) -> str:
 
 
 def paragraph_digests(text: Column | str) -> Column:
-    """A 40-bit digest of each sentence and of each line without one, so that other line breaks don't matter; a null text counts as empty."""
-    pieces = F.split(F.coalesce(text, F.lit("")), r"\n|(?<=[.!?]) ", -1)
+    """A 40-bit digest of each sentence, so that other line breaks don't matter; a null text counts as empty.
+
+    The end of a line ends a sentence. Longer ones are cut after every ``PIECE_CHARACTERS``, the first one already after
+    ``OPENING_CHARACTERS``, so that short texts and texts without punctuation share digests with their edited versions.
+    """
+    cuts = rf"\n|(?<=[.!?]) |(?<=\A(?:(?![.!?] ).){{{OPENING_CHARACTERS}}})|(?<=\G.{{{PIECE_CHARACTERS}}})"
+    pieces = F.split(F.coalesce(text, F.lit("")), cuts, -1)
     return F.transform(pieces, lambda x: F.xxhash64(x).bitwiseAND(F.lit(DIGEST_BITS)))
 
 
@@ -80,7 +88,8 @@ def likeness(digests: tuple[str, str], tables: tuple[str, str]) -> Column:
 
     0 if no paragraph is shared, 1 if all are; a repeated paragraph counts each
     time. The fingerprints' own tables are tried first. Larger ones are made
-    for parts of the digests, and each retry doubles their size.
+    for parts of the digests, and each retry doubles their size. If the last
+    one is stuck too, the digests of its part are counted one by one.
     """
     one, other = digests
     minus = "zip_with({}, {}, (a, b) -> named_struct('n', a.n - b.n, 'key', a.key - b.key, 'sum', a.sum - b.sum))".format(*tables)
@@ -88,9 +97,26 @@ def likeness(digests: tuple[str, str], tables: tuple[str, str]) -> Column:
     total = f"(size({one}) + size({other}))"
     tries = ", ".join(
         _let("width", f"size(part) div 2 * {1 << k}L + 3", _peeled(_table("part", "width", k + 1), "width", k + 1)) for k in range(RETRIES))
-    parts = f"CAST(ceil({total} / greatest({SHARE}, sqrt({total}))) AS BIGINT)"
+    balance = "aggregate(part, 0L, (n, x) -> IF(x.key = k, n + x.n, n))"
+    counted = f"aggregate(array_distinct(transform(part, x -> x.key)), 0L, (m, k) -> m + abs({balance}))"
+    parts = f"CAST(ceil({total} / greatest({SHARE}, sqrt({total}) / 4)) AS BIGINT)"
     retried = _let("parts", parts, _let("signed", signed, (
         "aggregate(sequence(0L, parts - 1), 0L, (sofar, p) -> sofar + "
-        + _let("part", "filter(signed, x -> x.key % parts = p)", f"coalesce({tries}, CAST(size(part) AS BIGINT))") + ")")))
+        + _let("part", "filter(signed, x -> x.key % parts = p)", f"coalesce({tries}, {counted})") + ")")))
     differ = f"coalesce({_peeled(minus, f'{WIDTH}L', 0)}, {retried})"
     return F.expr(_let("differ", differ, f"({total} - differ) / CAST({total} + differ AS DOUBLE)"))
+
+
+def compare_versions(texts: DataFrame, text_column: str, others: dict[str, str]) -> DataFrame:
+    """Compare the text in ``text_column`` of each row with the texts in other columns.
+
+    ``others`` names the column of likeness for each of them. Text columns are replaced by their fingerprints, which get the
+    name of the text and ``_fingerprint``; all other columns are kept. A null text counts as empty.
+    """
+    columns = [text_column, *others]
+    kept = [F.col(f"`{c}`") for c in texts.columns if c not in columns]
+    done = texts.select(*kept, *(paragraph_digests(F.col(c)).alias(f"{c}_digests") for c in columns))
+    done = done.select("*", *(paragraph_table(f"{c}_digests").alias(f"{c}_table") for c in columns))
+    return done.select(
+        *kept, *(fingerprint_text(f"{c}_table").alias(f"{c}_fingerprint") for c in columns),
+        *(likeness((f"{text_column}_digests", f"{c}_digests"), (f"{text_column}_table", f"{c}_table")).alias(name) for c, name in others.items()))

@@ -214,3 +214,43 @@ def test_conversations_can_be_read_back(spark):
     assert got[1].n_turns == 4 and got[1].turns_sha256 == sha256(text.encode()).hexdigest()
     assert got[1].loss_chars == len("yes </s>[INST]") and got[1].loss_sha256 == sha256(b"yes </s>[INST]").hexdigest()
     assert got[2].n_turns == 1 and got[2].loss_chars == 0
+
+
+def test_reply_trees_match_walking_up_from_each_message(spark):
+    """Trees made up at random, with a chain of 300 replies and a circle, which has no start."""
+    rng = random.Random(5)
+    parents = {i: rng.choice([None, *range(i)]) if i else None for i in range(60)}
+    parents |= {i: i - 1 if i > 100 else None for i in range(100, 400)} | {500: 501, 501: 500, 502: 500, 600: 999}
+    scores = {i: float(rng.randrange(4)) for i in parents}
+    rows = [(i, p, rng.choice(["user", "assistant"]), f"text {i}", scores[i]) for i, p in parents.items()]
+    messages = spark.createDataFrame(rows, "message_id long, parent_id long, role string, text string, score double")
+    turns = {r[0]: (r[2], r[3]) for r in rows}
+    branches = {}
+    for end in set(parents) - set(parents.values()) - {502}:
+        path = [end]
+        while parents.get(path[0]) in parents:
+            path.insert(0, parents[path[0]])
+        branches.setdefault(path[0], []).append((-sum(scores[i] for i in path) / len(path), end, path))
+    expected = {(first, end, rank): [turns[i] for i in path]
+                for first, found in branches.items() for rank, (_, end, path) in enumerate(sorted(found)[:2], 1)}
+    got = {(r.first_id, r.last_id, r["rank"]): chats.read_turns(r.formatted) for r in chats.format_reply_trees(messages, branches=2).collect()}
+    assert got == expected
+
+
+def test_versions_without_sentence_ends_share_digests(spark):
+    """Made-up texts of 100 characters and more whose second half is replaced."""
+    texts = ["word " * 20, "x" * 101, "Ab cd, ef " * 40, "字" * 150, "one line\n" * 12]
+    rows = [(t, t[: len(t) - len(t) // 2] + "#" * (len(t) // 2), "?") for t in texts] + [(None, "", "?")]
+    got = paragraphs.compare_versions(
+        spark.createDataFrame(rows, "text string, edited string, `near.by` string"), "text", {"edited": "near"}).collect()
+    assert all(0 < r.near < 1 for r in got[:-1]) and got[-1].near == 1
+    assert got[-1].text_fingerprint == got[-1].edited_fingerprint
+
+
+def test_likeness_is_exact_when_peeling_gets_stuck(spark, monkeypatch):
+    monkeypatch.setattr(paragraphs, "ROUNDS", 1)  # one round never ends with an empty table
+    monkeypatch.setattr(paragraphs, "RETRIES", 2)
+    one, other = [f"a{i}" for i in range(30)] + ["same"] * 3, [f"b{i}" for i in range(20)] + ["same"] * 5
+    got = paragraphs.compare_versions(
+        spark.createDataFrame([("\n".join(one), "\n".join(other))], "text string, other string"), "text", {"other": "near"}).first()
+    assert got.near == pytest.approx((33 + 25 - 52) / (33 + 25 + 52))
