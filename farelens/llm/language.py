@@ -20,13 +20,12 @@ from pyspark.sql import functions as F
 
 from farelens.llm.rows import documents, in_fold, map_batches, tokenizer_file
 
-#: Labelled documents sampled for each language, and distinct words learned from.
+#: Labelled documents sampled for each language.
 TRAINING_DOCUMENTS = 500
-TRAINING_WORDS = 200_000
 ROUNDS = 4
-PIECE_LETTERS = 8
-#: Longer words are scored in parts of this many letters.
-WORD_LETTERS = 40
+#: Words up to this length are summed up many at a time; longer ones alone and in logarithms, since their probabilities get too small.
+SHORT_WORD = 40
+WORDS_AT_ONCE = 20_000
 CACHED_WORDS = 400_000
 UNKNOWN = "und"
 
@@ -40,10 +39,10 @@ def letter_words(text: str | None) -> list[str]:
 
 
 def public_pieces(model_file: str) -> list[str]:
-    """The vocabulary's pieces of up to ``PIECE_LETTERS`` lower-case letters; a word's start is marked with ▁."""
+    """The vocabulary's pieces of lower-case letters; a word's start is marked with ▁."""
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
     pieces = (model.id_to_piece(i) for i in range(model.get_piece_size()))
-    return sorted({p for p in pieces if p.lower() == p and p.removeprefix("▁").isalpha() and len(p) <= PIECE_LETTERS + 1})
+    return sorted({p for p in pieces if p.lower() == p and p.removeprefix("▁").isalpha()})
 
 
 class PieceModel:
@@ -60,6 +59,7 @@ class PieceModel:
         order = np.argsort(hashes)
         self.hashes, self.rows = hashes[order], order
         self.pieces = pieces
+        self.longest = max((len(p.removeprefix("▁")) for p in pieces), default=1)
         if chances is None:
             chances = np.full((len(pieces) + 1, len(languages)), 1 / (len(pieces) + 1))
         self.chances = chances
@@ -81,10 +81,10 @@ class PieceModel:
         """Positions, and (from, to, piece of each word) for all pieces; equally long words, each led by ▁."""
         prefixes = self._prefixes(self._codes(words))
         last, found = prefixes.shape[1] - 1, []
-        powers = np.cumprod(np.array([1] + [_BASE] * (PIECE_LETTERS + 1), "u8"))
+        powers = np.cumprod(np.array([1] + [_BASE] * (self.longest + 1), "u8"))
         for start in range(last):
             start_letter = 0 if start else 1  # the mark counts as no letter
-            for end in range(start + 1 + start_letter, min(last, start + PIECE_LETTERS + start_letter) + 1):
+            for end in range(start + 1 + start_letter, min(last, start + self.longest + start_letter) + 1):
                 wanted = prefixes[:, end] - prefixes[:, start] * powers[end - start]
                 at = np.minimum(np.searchsorted(self.hashes, wanted), len(self.hashes) - 1)
                 hit = self.hashes[at] == wanted
@@ -102,24 +102,65 @@ class PieceModel:
             sums[end] += sums[start] * chances[piece]
         return last, arcs, sums
 
+    def _long_forward(self, word: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For one word led by ▁: pieces by end and length, and logarithms of their chances and of the sums up to each end.
+
+        The sums start with a row of minus infinity for each length, so that every end has as many starts.
+        """
+        prefixes, last, widest = self._prefixes(self._codes([word]))[0], len(word), self.longest + 1
+        powers = np.cumprod(np.array([1] + [_BASE] * widest, "u8"))
+        pieces = np.full((last + 1, widest), -1, "int32")
+        for size in range(1, min(last, widest) + 1):
+            wanted = prefixes[size:] - prefixes[:-size] * powers[size]
+            at = np.minimum(np.searchsorted(self.hashes, wanted), len(self.hashes) - 1)
+            pieces[size:, size - 1] = np.where(self.hashes[at] == wanted, self.rows[at], -1)
+        letters = pieces[2:, 0]
+        letters[letters < 0] = len(self.pieces)
+        pieces[2, 0] = -1  # the mark is no letter of its own
+        if pieces[2, 1] < 0:
+            pieces[2, 1] = len(self.pieces)
+        with np.errstate(divide="ignore"):
+            logs = np.log(np.vstack([self.chances, np.zeros(len(self.languages))]))
+        sums = np.full((last + 1 + widest, len(self.languages)), -np.inf)
+        sums[widest] = 0
+        for end in range(2, last + 1):
+            ways = sums[end : end + widest][::-1] + logs[pieces[end]]
+            top = ways.max(0)
+            sums[end + widest] = top + np.log(np.exp(ways - top).sum(0))
+        return pieces, logs, sums
+
+    def _expect_long(self, word: str, seen: np.ndarray, expected: np.ndarray) -> None:
+        """Add to ``expected`` how often each piece is used in ``seen`` occurrences of a long word."""
+        pieces, logs, sums = self._long_forward(word)
+        widest, rest = pieces.shape[1], np.zeros_like(sums)
+        rest[-1] = seen
+        for end in range(len(word), 1, -1):
+            used = rest[end + widest] * np.exp(sums[end : end + widest][::-1] + logs[pieces[end]] - sums[end + widest])
+            rest[end : end + widest][::-1] += used
+            np.add.at(expected, pieces[end], used)  # where there is no piece, nothing is used
+
     def scores(self, words: list[str]) -> np.ndarray:
         """Log-probability of each word in each language."""
         found = np.zeros((len(words), len(self.languages)))
-        groups: dict[int, list[tuple[int, str]]] = defaultdict(list)
+        groups: dict[int, list[int]] = defaultdict(list)
         for i, word in enumerate(words):
-            for start in range(0, len(word), WORD_LETTERS):
-                part = "▁" + word[start : start + WORD_LETTERS]
-                groups[len(part)].append((i, part))
+            if len(word) > SHORT_WORD:
+                found[i] = self._long_forward("▁" + word)[2][-1]
+            else:
+                groups[len(word)].append(i)
         for group in groups.values():
-            for at in range(0, len(group), 20_000):
-                rows, parts = zip(*group[at : at + 20_000], strict=True)
-                np.add.at(found, list(rows), np.log(self._forward(list(parts))[2][-1]))
+            for rows in (group[at : at + WORDS_AT_ONCE] for at in range(0, len(group), WORDS_AT_ONCE)):
+                found[rows] = np.log(self._forward(["▁" + words[i] for i in rows])[2][-1])
         return found
 
-    def improved(self, counts: dict[int, tuple[list[str], np.ndarray]]) -> PieceModel:
-        """One round of expectation maximisation on words of each length with their counts by language."""
+    def improved(self, counts: list[tuple[list[str], np.ndarray]]) -> PieceModel:
+        """One round of expectation maximisation on groups of equally long words with their counts by language."""
         expected = np.full_like(self.chances, 0.01)
-        for words, seen in counts.values():
+        for words, seen in counts:
+            if len(words[0]) > SHORT_WORD + 1:
+                for word, n in zip(words, seen, strict=True):
+                    self._expect_long(word, n, expected)
+                continue
             last, arcs, sums = self._forward(words)
             chances = np.vstack([self.chances, np.zeros(len(self.languages))])
             rest = np.zeros_like(sums)
@@ -152,19 +193,20 @@ def train_languages(labelled: DataFrame, model_file: str, language_column: str =
     def count(batch: pa.RecordBatch) -> Iterator[dict]:
         words: Counter[tuple[str, str]] = Counter()
         for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-            words.update((lang, w) for w in letter_words(text) if len(w) < WORD_LETTERS)
+            words.update((lang, w) for w in letter_words(text))
         if words:
             langs, found = zip(*words, strict=True)
             yield {"lang": langs, "word": found, "n": list(words.values())}
 
     counted = map_batches(sample, count, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
     seen: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(len(languages)))
-    for lang, word, n in counted.orderBy(F.desc("n"), "lang", "word").limit(TRAINING_WORDS).collect():
+    for lang, word, n in sorted(counted.collect()):
         seen["▁" + word][languages.index(lang)] = n
     groups: dict[int, list[str]] = defaultdict(list)
     for word in seen:
         groups[len(word)].append(word)
-    counts = {size: (words, np.array([seen[w] for w in words])) for size, words in groups.items()}
+    parts = (words[at : at + WORDS_AT_ONCE] for words in groups.values() for at in range(0, len(words), WORDS_AT_ONCE))
+    counts = [(words, np.array([seen[w] for w in words])) for words in parts]
     model = PieceModel(public_pieces(model_file), languages)
     for _ in range(ROUNDS):
         model = model.improved(counts)

@@ -217,3 +217,31 @@ def test_common_lines_are_a_longest_common_subsequence():
         found = pages.common_lines(a, b)
         at = iter(b)
         assert found == sorted({*found}) and all(a[i] in at for i in found) and len(found) == length(a, b)
+
+
+def test_long_words_are_summed_up_like_short_ones(monkeypatch):
+    rng = np.random.default_rng(3)
+    pieces = ["▁a", "▁ab", "a", "b", "ab", "bab", "abba", "babababababa"]
+    chances = rng.dirichlet(np.ones(len(pieces) + 1), 2).T
+    model = language.PieceModel(pieces, ["x", "y"], chances)
+    words = ["a", "b", "ab", "abcab", "babababababababa", "abba" * 9]
+    groups = [(["▁" + w], np.array([[2.0, 3.0]])) for w in words]
+    short, learned = model.scores(words), model.improved(groups).chances
+    monkeypatch.setattr(language, "SHORT_WORD", 0)
+    assert np.allclose(model.scores(words), short) and np.allclose(model.improved(groups).chances, learned)
+
+    def summed(word: str, at: int = 0) -> np.ndarray:
+        """The sum over all ways to cut the word from here on, by trying each."""
+        if at == len(word):
+            return np.ones(2)
+        total = np.zeros(2)
+        for end in range(at + 1, len(word) + 1):
+            piece, letters = word[at:end], end - at - (at == 0)
+            if piece in pieces or letters == 1:
+                total += chances[pieces.index(piece) if piece in pieces else -1] * summed(word, end)
+        return total
+
+    assert all(np.allclose(model.scores([w])[0], np.log(summed("▁" + w))) for w in words[:5])
+    monkeypatch.undo()
+    whole = model.scores(["ab" * 3000])[0]  # far below the smallest positive float
+    assert np.isfinite(whole).all() and (whole < 1.9 * model.scores(["ab" * 1500])[0]).all()
