@@ -2,9 +2,12 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.linalg import Vectors
 
+from farelens.operators import entry_blocks, sparse_forest
 from farelens.operators.sparse_forest import SparseForestRegressor
 
 
@@ -56,3 +59,28 @@ def test_single_leaves_and_refused_settings(spark):
         SparseForestRegressor(labelCol="price", featureSubsetStrategy="sqrt").fit(same)
     with pytest.raises(ValueError):
         SparseForestRegressor(labelCol="price").fit(same.limit(0))
+
+
+def test_blocks_hold_every_entry(monkeypatch):
+    rng = random.Random(8)
+    rows = [[rng.choice([0.0, 0.0, 1.0, 2.5]) for _ in range(6)] for _ in range(50)]
+    batches = [pa.RecordBatch.from_pydict({
+        "size": pa.array([6] * 10, "int32"), "places": pa.array([[*range(6)]] * 10, pa.list_(pa.int32())),
+        "entries": pa.array(rows[k:k + 10]), "label": pa.array([float(k)] * 10)}) for k in range(0, 50, 10)]
+    monkeypatch.setattr(entry_blocks, "BLOCK_ROWS", 20)
+    blocks = list(entry_blocks.read_blocks(entry_blocks.to_blocks(iter(batches))))
+    assert [len(b.labels) for b in blocks] == [20, 20, 10]
+    assert np.array_equal(np.concatenate([np.stack([b.values_of(f) for f in range(7)], 1) for b in blocks]), [[*r, 0] for r in rows])
+    assert [*np.concatenate([b.labels for b in blocks])] == [float(k // 10 * 10) for k in range(50)]
+
+
+@pytest.mark.parametrize("most_cells", [0, 10**6])
+def test_label_sums_of_nodes(monkeypatch, most_cells):
+    """Three rows with one flag each: full and nearly empty tables of nodes and features give the same sums."""
+    monkeypatch.setattr(sparse_forest, "MOST_CELLS", most_cells - 10**3)
+    batch = pa.RecordBatch.from_pydict({"size": pa.array([9] * 3, "int32"), "places": pa.array([[2], [5], [5]], pa.list_(pa.int32())),
+                                        "entries": pa.array([[1.0]] * 3), "label": pa.array([3.0, 4.0, 5.0])})
+    block = next(entry_blocks.read_blocks(entry_blocks.to_blocks(iter([batch]))))
+    found = sparse_forest.label_sums(block, [sparse_forest.Tree()], [[0]], np.array([[1.0, 2.0, 0.0]]), {}, lambda f, t: np.ones((1, len(f)), bool), 2, 18)
+    sums = {int(key): [*column] for _, keys, columns in found for key, column in zip(keys, columns.T, strict=True)}
+    assert sums == {18: [3, 11, 41], 4: [1, 3, 9], 10: [2, 8, 32]}
