@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from farelens.functions.payload import usable_number
 from farelens.operators.features import label_frequencies
 from farelens.schema import LABEL, NUMERIC_COLUMNS
+from farelens.session import scratch_path
 
 # Why a row is set aside, in the order tested.
 MISSING = "missing"
@@ -52,6 +53,24 @@ def respell(df: DataFrame, spellings: DataFrame, columns: list[str]) -> DataFram
     return df
 
 
+def repeated_keys(df: DataFrame, key: str = "id") -> DataFrame:
+    """The values of ``key`` that several rows of ``df`` have, as ``repeated_key``.
+
+    They are stored: if they are few, Spark knows it, and leaves the rows that
+    are compared with them where they are.
+    """
+    stored = scratch_path(df.sparkSession, "repeated-keys")
+    counts = df.groupBy(F.col(key).alias("repeated_key")).agg(F.count("*").alias("rows"))
+    counts.where("rows > 1").select("repeated_key").write.parquet(stored)
+    return df.sparkSession.read.parquet(stored)
+
+
+def distinct_rows(df: DataFrame, repeated: DataFrame, key: str = "id") -> DataFrame:
+    """``df.distinct()``, moving only the rows whose ``key`` is among the ``repeated_keys``."""
+    same = F.col(key).eqNullSafe(F.col("repeated_key"))
+    return df.join(repeated, same, "left_anti").union(df.join(repeated, same, "left_semi").distinct())
+
+
 def set_aside_reasons(df: DataFrame, key: str = "id") -> DataFrame:
     """Distinct rows with ``reason``: why a row can't be trained on, or null.
 
@@ -62,7 +81,6 @@ def set_aside_reasons(df: DataFrame, key: str = "id") -> DataFrame:
     for c in NUMERIC_COLUMNS:
         usable = usable & usable_number(F.col(c).cast("double"))
     checked = df.withColumn("reason", F.when(~usable, MISSING).when(F.col(LABEL) <= 0, PRICE))
-    repeated = (checked.where("reason IS NULL").groupBy(F.col(key).alias("repeated_key"))
-                .agg(F.count("*").alias("rows")).where("rows > 1"))
-    joined = checked.join(repeated, F.col(key).eqNullSafe(F.col("repeated_key")), "left")
-    return joined.withColumn("reason", F.coalesce("reason", F.when(F.col("rows").isNotNull(), CONFLICT))).drop("repeated_key", "rows")
+    repeated = repeated_keys(checked.where("reason IS NULL"), key)
+    joined = checked.join(repeated.withColumn("conflict", F.lit(True)), F.col(key).eqNullSafe(F.col("repeated_key")), "left")
+    return joined.withColumn("reason", F.coalesce("reason", F.when(F.col("conflict"), CONFLICT))).drop("repeated_key", "conflict")

@@ -1,5 +1,6 @@
 """Jobs that store large tables write and move no more than they need to."""
 
+from farelens.operators.cleaning import distinct_rows, repeated_keys
 from farelens.plans.messaging import json_lines_publish
 from farelens.schema import QUOTE_SCHEMA
 
@@ -13,3 +14,11 @@ def test_published_lines_are_compressed(spark, tmp_dir):
     lines = json_lines_publish(spark, tmp_dir, f"{tmp_dir}/topic")
     assert lines.count() == 300 and all(f.endswith(".gz") for f in lines.inputFiles())
     assert sorted(r.id for r in lines.selectExpr("cast(get_json_object(line, '$.id') as int) id").collect()) == [*range(300)]
+
+
+def test_distinct_rows_with_repeated_and_null_keys(spark):
+    rows = [(1, "a"), (1, "a"), (1, "b"), (2, "c"), (None, "d"), (None, "d"), (3, "a")]
+    df = spark.createDataFrame(rows, "id long, name string")
+    repeated = repeated_keys(df)
+    assert {r.repeated_key for r in repeated.collect()} == {1, None}
+    assert sorted(map(repr, map(tuple, distinct_rows(df, repeated).collect()))) == sorted(map(repr, {*rows}))
