@@ -2,6 +2,7 @@
 
 from farelens.operators.cleaning import distinct_rows, repeated_keys
 from farelens.plans.messaging import json_lines_publish
+from farelens.plans.preparation import prepare_tables
 from farelens.schema import QUOTE_SCHEMA
 
 
@@ -22,3 +23,10 @@ def test_distinct_rows_with_repeated_and_null_keys(spark):
     repeated = repeated_keys(df)
     assert {r.repeated_key for r in repeated.collect()} == {1, None}
     assert sorted(map(repr, map(tuple, distinct_rows(df, repeated).collect()))) == sorted(map(repr, {*rows}))
+
+
+def test_a_part_without_rows_is_an_empty_table(spark, tmp_dir):
+    parts = prepare_tables(_quotes(spark, range(20)), tmp_dir, test_share=0.0)
+    assert spark.read.parquet(parts["train"]).count() == 20
+    assert spark.read.parquet(parts["test"]).count() == 0
+    assert {r.part for r in spark.read.parquet(parts["tables"]).collect()} == {"train"}
