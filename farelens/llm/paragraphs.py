@@ -39,27 +39,26 @@ def _placed(digests: str, width: str, salt: int) -> str:
     return f"transform({digests}, e -> named_struct('n', e.n, 'key', e.key, 'check', xxhash64(e.key, {salt}) & {CHECK_BITS}L, {cells}))"
 
 
-def _added(cell: str, placed: str, sign: str) -> str:
-    """Cell number ``i`` with the digests that belong there added or taken away."""
-    more = f"named_struct('n', s.n {sign} e.n, 'key', s.key {sign} e.n * e.key, 'sum', s.sum {sign} e.n * e.check)"
-    return f"aggregate({placed}, {cell}, (s, e) -> IF(e.c0 = i OR e.c1 = i OR e.c2 = i, {more}, s))"
-
-
 def _table(digests: str, width: str, salt: int) -> str:
-    return _let("placed", _placed(digests, width, salt), f"transform(sequence(0L, 3 * {width} - 1), i -> {_added(ZERO, 'placed', '+')})")
+    more = "named_struct('n', s.n + e.n, 'key', s.key + e.n * e.key, 'sum', s.sum + e.n * e.check)"
+    thirds = (f"transform(sequence({k} * {width}, {k + 1} * {width} - 1), i -> aggregate(placed, {ZERO}, (s, e) -> IF(e.c{k} = i, {more}, s)))"
+              for k in range(3))
+    return _let("placed", _placed(digests, width, salt), f"concat({', '.join(thirds)})")
 
 
 def _peeled(table: str, width: str, salt: int) -> str:
     """How many digests a table of differences holds, or null if peeling gets stuck."""
     alone = (f"IF(c.n = 0, false, c.key % c.n = 0 AND c.sum = c.n * (xxhash64(c.key div c.n, {salt}) & {CHECK_BITS}L))")
     found = f"array_distinct(transform(filter(s.cells, c -> {alone}), c -> named_struct('n', c.n, 'key', c.key div c.n)))"
-    rest = f"transform(t.cells, (c, i) -> {_added('c', 'placed', '-')})"
+    less = "named_struct('n', s.n - e.n, 'key', s.key - e.n * e.key, 'sum', s.sum - e.n * e.check)"
+    rest = f"transform(t.cells, (c, i) -> aggregate(placed, c, (s, e) -> IF(e.c0 = i OR e.c1 = i OR e.c2 = i, {less}, s)))"
     total = "t.found + aggregate(placed, 0L, (m, e) -> m + abs(e.n))"
+    ended = "named_struct('cells', t.cells, 'found', t.found, 'ended', true)"
     step = _let("t", "s", _let("placed", _placed(found, width, salt),
-                               f"IF(size(placed) = 0, t, named_struct('cells', {rest}, 'found', {total}))"))
+                               f"IF(size(placed) = 0, {ended}, named_struct('cells', {rest}, 'found', {total}, 'ended', false))"))
     empty = "forall(s.cells, c -> c.n = 0 AND c.key = 0 AND c.sum = 0)"
-    return (f"aggregate(sequence(1, {ROUNDS}), named_struct('cells', {table}, 'found', 0L), "
-            f"(s, k) -> IF({empty}, s, {step}), s -> IF({empty}, s.found, NULL))")
+    return (f"aggregate(sequence(1, {ROUNDS}), named_struct('cells', {table}, 'found', 0L, 'ended', false), "
+            f"(s, k) -> IF(s.ended, s, {step}), s -> IF({empty}, s.found, NULL))")
 
 
 def paragraph_digests(text: Column | str) -> Column:
@@ -96,13 +95,15 @@ def likeness(digests: tuple[str, str], tables: tuple[str, str]) -> Column:
     signed = f"concat(transform({one}, x -> named_struct('n', 1L, 'key', x)), transform({other}, x -> named_struct('n', -1L, 'key', x)))"
     total = f"(size({one}) + size({other}))"
     tries = ", ".join(
-        _let("width", f"size(part) div 2 * {1 << k}L + 3", _peeled(_table("part", "width", k + 1), "width", k + 1)) for k in range(RETRIES))
+        _let("width", f"different div 2 * {1 << k}L + 3", _peeled(_table("part", "width", k + 1), "width", k + 1)) for k in range(RETRIES))
+    # A paragraph that is repeated many times, such as an empty line, takes no more cells than any other.
+    tried = _let("different", "size(array_distinct(transform(part, x -> x.key)))", f"coalesce({tries}, {{}})")
     balance = "aggregate(part, 0L, (n, x) -> IF(x.key = k, n + x.n, n))"
     counted = f"aggregate(array_distinct(transform(part, x -> x.key)), 0L, (m, k) -> m + abs({balance}))"
     parts = f"CAST(ceil({total} / greatest({SHARE}, sqrt({total}) / 4)) AS BIGINT)"
     retried = _let("parts", parts, _let("signed", signed, (
         "aggregate(sequence(0L, parts - 1), 0L, (sofar, p) -> sofar + "
-        + _let("part", "filter(signed, x -> x.key % parts = p)", f"coalesce({tries}, {counted})") + ")")))
+        + _let("part", "filter(signed, x -> x.key % parts = p)", tried.format(counted)) + ")")))
     differ = f"coalesce({_peeled(minus, f'{WIDTH}L', 0)}, {retried})"
     return F.expr(_let("differ", differ, f"({total} - differ) / CAST({total} + differ AS DOUBLE)"))
 

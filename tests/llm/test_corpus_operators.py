@@ -254,3 +254,10 @@ def test_likeness_is_exact_when_peeling_gets_stuck(spark, monkeypatch):
     got = paragraphs.compare_versions(
         spark.createDataFrame([("\n".join(one), "\n".join(other))], "text string, other string"), "text", {"other": "near"}).first()
     assert got.near == pytest.approx((33 + 25 - 52) / (33 + 25 + 52))
+
+
+def test_likeness_counts_lines_that_are_repeated_often(spark):
+    one, other = ("\n" * empty + "\n".join(f"{place} {k}" for k in range(40)) for place, empty in (("here", 300), ("there", 200)))
+    texts = spark.createDataFrame([(one, other)], "text string, other string")
+    got = paragraphs.compare_versions(texts, "text", {"other": "near"}).first().near
+    assert got == (580 - 180) / (580 + 180)
